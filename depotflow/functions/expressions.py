@@ -65,10 +65,20 @@ def monday_of(d: Column | str) -> Column:
     return F.date_sub(d, F.weekday(d))
 
 
+def weekday_label_of(dow: Column | str) -> Column:
+    """'Sun' ... 'Sat' for Spark's dayofweek number (1 = Sunday); null for null.
+
+    The null guard is explicit: element_at with a null index does not
+    reliably give null.
+    """
+    dow = _col(dow)
+    labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
+    return F.when(dow.isNotNull(), F.element_at(labels, dow))
+
+
 def weekday_label(ts: Column | str) -> Column:
     """'Sun' ... 'Sat' for a date or timestamp; null for null."""
-    labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
-    return F.element_at(labels, F.dayofweek(_col(ts)))
+    return weekday_label_of(F.dayofweek(_col(ts)))
 
 
 def tenure_bucket(tenure_days: Column | str, bounds: tuple[int, int] = TENURE_BOUNDS) -> Column:
