@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.operators._sql import CURRENT_ATTEMPTS_CTE
 
 
-def current_attempts(attempts: DataFrame) -> DataFrame:
+def current_attempts(attempts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per attempt_id: the version with the greatest recorded_at.
 
     Rows sharing attempt_id and recorded_at are identical copies, so which
@@ -21,8 +21,12 @@ def current_attempts(attempts: DataFrame) -> DataFrame:
     plan a partial group limit before the shuffle, so each map task sends at
     most one row per attempt_id, however many copies the feed repeats.
     Columns the caller does not use are pruned below the window.
+
+    ``within`` names columns that are functions of attempt_id (such as a
+    storage bucket); the window is then clustered by them as well, so data
+    already partitioned by those columns is not shuffled again.
     """
-    latest_first = Window.partitionBy("attempt_id").orderBy(F.col("recorded_at").desc())
+    latest_first = Window.partitionBy(*within, "attempt_id").orderBy(F.col("recorded_at").desc())
     return attempts.withColumn("_version", F.row_number().over(latest_first)).where("_version = 1").drop("_version")
 
 
