@@ -113,28 +113,31 @@ ORDER BY avg_utilization_pct DESC NULLS LAST, station_code
 """
 
 
-def station_daily_kpis(stations: DataFrame, routes: DataFrame, packages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per station and route date with packages: volume, utilization, first-attempt
-    success and second attempts. Attempts count on their package's route date."""
-    metrics = {
+def station_day_metrics() -> dict:
+    """Per-attempt counters of the daily dashboard: first, delivered first, second."""
+    return {
         "n1": F.when(F.col("attempt_number") == 1, 1).otherwise(0),
         "s1": F.when(F.col("attempt_number") == 1, delivered_flag()).otherwise(0),
         "n2": F.when(F.col("attempt_number") == 2, 1).otherwise(0),
     }
-    attempt_side = (
-        route_attempt_counts(attempts, packages, routes, metrics, route_columns=("station_id", "route_date"))
-        .groupBy("station_id", "route_date")
-        .agg(*[F.sum(c).alias(c) for c in metrics])
-    )
+
+
+def station_day_kpis(daily: DataFrame, attempt_counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Assemble the daily dashboard from its grains.
+
+    ``daily`` holds (station_id, route_date, packages) for days with packages;
+    ``attempt_counts`` holds (station_id, route_date, n1, s1, n2): first
+    attempts, delivered first attempts and second attempts of those
+    packages, counted on the package's route date.
+    """
     return (
-        days_with_packages(routes, packages)
-        .join(attempt_side, ["station_id", "route_date"], "left")
+        daily.join(attempt_counts, ["station_id", "route_date"], "left")
         .join(stations.select("station_id", "station_code", "daily_capacity"), "station_id")
         .select(
             "station_id",
             "route_date",
             "station_code",
-            "packages",
+            F.col("packages").cast("long").alias("packages"),
             round_half_away(pct("packages", "daily_capacity"), 1).alias("utilization_pct"),
             F.coalesce("n1", F.lit(0)).cast("long").alias("first_attempts"),
             round_half_away(pct("s1", "n1"), 2).alias("first_attempt_success_pct"),
@@ -143,6 +146,18 @@ def station_daily_kpis(stations: DataFrame, routes: DataFrame, packages: DataFra
     )
 
 
+def station_daily_kpis(stations: DataFrame, routes: DataFrame, packages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per station and route date with packages: volume, utilization, first-attempt
+    success and second attempts. Attempts count on their package's route date."""
+    metrics = station_day_metrics()
+    attempt_side = (
+        route_attempt_counts(attempts, packages, routes, metrics, route_columns=("station_id", "route_date"))
+        .groupBy("station_id", "route_date")
+        .agg(*[F.sum(c).alias(c) for c in metrics])
+    )
+    return station_day_kpis(days_with_packages(routes, packages), attempt_side, stations)
+
+
 STATION_DAILY_KPIS_SQL = f"""
 WITH {CURRENT_ATTEMPTS_CTE},
 pk AS (SELECT p.package_id, r.station_id, r.route_date FROM packages p JOIN routes r ON p.route_id = r.route_id),
