@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators import approx, attempts, capacity, drivers, failures, grains, kpis, packages, quality, stations
+from depotflow.operators import (
+    approx,
+    attempts,
+    capacity,
+    drivers,
+    failures,
+    grains,
+    kpis,
+    models,
+    packages,
+    quality,
+    stations,
+)
 from depotflow.sources.tables import Tables, load_tables
 
 
@@ -321,3 +333,13 @@ def heavy_hitter_failure_zips(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sample_failed_attempts(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return approx.audit_sample_failed_attempts(_current(t), t.packages, t.routes, t.delivery_stations)
+
+
+def driver_success_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return models.driver_success_shrinkage(_current(t), t.packages, t.routes, t.delivery_stations)
+
+
+def first_attempt_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return models.first_attempt_failure_model(_current(t), t.packages, t.routes, t.drivers, t.delivery_stations)
