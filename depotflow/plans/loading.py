@@ -30,6 +30,12 @@ def write_replace(spark: SparkSession, folder: str) -> DataFrame:
     return writers.counts_frame(spark, writers.write_replace(tables, target))
 
 
+def write_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all five tables, dimensions first, into an empty target; read-back counts."""
+    target = run_folder(spark, "write_append")
+    return writers.counts_frame(spark, writers.write_append(load_tables(spark, folder), target))
+
+
 def daily_attempt_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed day by day; the run stops half way and restarts from its log."""
     target = run_folder(spark, "daily_attempt_append")

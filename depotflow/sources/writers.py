@@ -83,6 +83,23 @@ def write_replace(tables: Tables, target: str) -> list[tuple[str, int]]:
     return counts
 
 
+def write_append(tables: Tables, target: str) -> list[tuple[str, int]]:
+    """Append each table to its table under ``target``, dimensions first, and
+    count what each holds afterwards.
+
+    An append adds files beside those already there, so running it twice on
+    the same target doubles every table; a repeatable load uses
+    ``write_replace`` instead.
+    """
+    spark = tables.delivery_stations.sparkSession
+    counts = []
+    for name, df in tables.items():
+        out = table_path(target, name)
+        write_table(df, out, mode="append")
+        counts.append((name, read_back_count(spark, out, name)))
+    return counts
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:
