@@ -122,6 +122,15 @@ def station_day_metrics() -> dict:
     }
 
 
+def station_day_attempt_columns() -> list:
+    """The dashboard's attempt columns from the counters n1, s1 and n2."""
+    return [
+        F.coalesce("n1", F.lit(0)).cast("long").alias("first_attempts"),
+        round_half_away(pct("s1", "n1"), 2).alias("first_attempt_success_pct"),
+        F.coalesce("n2", F.lit(0)).cast("long").alias("second_attempts"),
+    ]
+
+
 def station_day_kpis(daily: DataFrame, attempt_counts: DataFrame, stations: DataFrame) -> DataFrame:
     """Assemble the daily dashboard from its grains.
 
@@ -139,9 +148,7 @@ def station_day_kpis(daily: DataFrame, attempt_counts: DataFrame, stations: Data
             "station_code",
             F.col("packages").cast("long").alias("packages"),
             round_half_away(pct("packages", "daily_capacity"), 1).alias("utilization_pct"),
-            F.coalesce("n1", F.lit(0)).cast("long").alias("first_attempts"),
-            round_half_away(pct("s1", "n1"), 2).alias("first_attempt_success_pct"),
-            F.coalesce("n2", F.lit(0)).cast("long").alias("second_attempts"),
+            *station_day_attempt_columns(),
         )
     )
 

@@ -7,11 +7,15 @@ Two stores live under the target folder, both partitioned by station-day
   under its package's station-day;
 * ``kpis``: the station_daily_kpis rows.
 
-The feed is applied one recorded day at a time. A batch touches the
-station-days of the packages it has rows for; only those partitions of the
-attempt store are read (semi-join on the partition columns, which Spark
-prunes), merged with the batch, rewritten, and their KPI rows recomputed and
-rewritten, both with dynamic partition overwrite. A commit log records
+The KPI table is first written for every station-day with packages, with no
+attempts counted. The feed is then applied one recorded day at a time. A
+batch touches the station-days of the packages it has rows for; only those
+partitions of the attempt store are read (semi-join on the partition
+columns, which Spark prunes), merged with the batch and rewritten. Then the
+touched KPI rows are read back, their attempt columns recomputed from the
+stored attempts, and rewritten. Package counts and utilization do not depend
+on attempts, so a batch never rescans packages or routes. Both rewrites use
+dynamic partition overwrite. A commit log records
 finished batches; a restart re-applies the first batch not in it, and since
 each batch rewrites whole partitions from the stored state, re-applying one
 gives the same result.
@@ -30,13 +34,26 @@ from pyspark.sql import functions as F
 
 from depotflow.operators.attempts import current_attempts
 from depotflow.operators.grains import days_with_packages
-from depotflow.operators.stations import station_day_kpis, station_day_metrics
+from depotflow.operators.stations import station_day_attempt_columns, station_day_kpis, station_day_metrics
 from depotflow.plans.workspace import run_folder
 from depotflow.schema import DELIVERY_ATTEMPTS
 from depotflow.sources.tables import Tables, load_tables
 from depotflow.sources.writers import COMMIT_LOG_SCHEMA, _exists, batch_sizes
 
 STATION_DAY = ["route_date", "station_id"]
+STATION_DAY_KEYS = ["station_id", "route_date"]
+KPI_COLUMNS = [
+    "station_id", "route_date", "station_code", "packages", "utilization_pct",
+    "first_attempts", "first_attempt_success_pct", "second_attempts",
+]
+# Columns of a station-day that attempts never change.
+FIXED_COLUMNS = KPI_COLUMNS[:5]
+# Declared when reading the KPI store back, so the partition columns keep
+# their types instead of being inferred from folder names.
+KPI_SCHEMA = (
+    "station_code string, packages bigint, utilization_pct double, first_attempts bigint, "
+    "first_attempt_success_pct double, second_attempts bigint, route_date date, station_id bigint"
+)
 
 
 def _replace(df: DataFrame, path: str) -> None:
@@ -51,9 +68,9 @@ def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | N
     kpis_path = os.path.join(target, "kpis")
     log_path = os.path.join(target, "_commits")
     staging = os.path.join(target, "_staging")
-    daily = days_with_packages(tables.routes, tables.packages)
 
     if not _exists(spark, kpis_path):
+        daily = days_with_packages(tables.routes, tables.packages)
         # Before any feed row: every station-day with packages, no attempts yet.
         empty = spark.createDataFrame([], "station_id bigint, route_date date, n1 bigint, s1 bigint, n2 bigint")
         _replace(station_day_kpis(daily, empty, tables.delivery_stations), kpis_path)
@@ -91,14 +108,15 @@ def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | N
         counts = current.groupBy("station_id", "route_date").agg(
             *[F.sum(e).alias(n) for n, e in station_day_metrics().items()]
         )
-        kpis = station_day_kpis(daily.join(touched, STATION_DAY, "left_semi"), counts, tables.delivery_stations)
+        kpis = (
+            spark.read.schema(KPI_SCHEMA).parquet(kpis_path).join(touched, STATION_DAY, "left_semi")
+            .select(*FIXED_COLUMNS).join(counts, STATION_DAY_KEYS, "left")
+            .select(*FIXED_COLUMNS, *station_day_attempt_columns())
+        )
         _replace(kpis, kpis_path)
         spark.createDataFrame([(day, rows, None)], COMMIT_LOG_SCHEMA).write.mode("append").parquet(log_path)
         applied += 1
-    return spark.read.parquet(kpis_path).select(
-        "station_id", "route_date", "station_code", "packages", "utilization_pct",
-        "first_attempts", "first_attempt_success_pct", "second_attempts",
-    )
+    return spark.read.schema(KPI_SCHEMA).parquet(kpis_path).select(*KPI_COLUMNS)
 
 
 def incremental_station_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,5 +128,5 @@ def test_incremental_dashboard_equals_the_batch_dashboard(spark, feed):
     result = maintain_station_daily_kpis(feed, target)
     want = station_ops.station_daily_kpis(feed.delivery_stations, feed.routes, feed.packages,
                                           current_attempts(feed.delivery_attempts))
-    assert result.columns == want.columns
+    assert result.dtypes == want.dtypes
     assert _rows(result) == _rows(want)
