@@ -55,7 +55,9 @@ def approx_route_overrun_quantiles(routes: DataFrame, stations: DataFrame) -> Da
 
 
 def approx_feed_lateness_quantiles(attempts: DataFrame) -> DataFrame:
-    """Approximate p50, p95 and p99 of feed lateness (minutes) per attempt day."""
+    """Approximate p50, p95 and p99 of feed lateness (whole minutes, truncated)
+    per attempt day; exact copies of a row count once (rows equal in
+    attempt_id and recorded_at are copies)."""
     rows = attempts.dropDuplicates(["attempt_id", "recorded_at"]).where(F.col("attempt_time").isNotNull())
     q = F.percentile_approx(minutes_between("recorded_at", "attempt_time"), [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return (
