@@ -21,7 +21,7 @@ from depotflow.operators import (
     quality,
     stations,
 )
-from depotflow.plans import jobs
+from depotflow.plans import jobs, loading
 from tests.conftest import assert_same_rows, data_root, duck_connect
 
 CASES = [
@@ -81,6 +81,8 @@ CASES = [
     (jobs.never_delivered_packages, packages.NEVER_DELIVERED_PACKAGES_SQL),
     (jobs.unattempted_packages, packages.UNATTEMPTED_PACKAGES_SQL),
     (jobs.delivery_delay_distribution, packages.DELIVERY_DELAY_DISTRIBUTION_SQL),
+    (loading.quarantine_attempts, quality.QUARANTINE_ATTEMPTS_SQL),
+    (loading.write_append, quality.DQ_ROW_COUNTS_SQL),
 ]
 
 

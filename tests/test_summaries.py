@@ -133,3 +133,21 @@ def test_report_export_writes_every_analysis(spark, folder):
         if r.analysis in expected:
             assert r.rows == expected[r.analysis]
     assert not any(math.isnan(r.rows) for r in written)
+
+
+def test_join_layout_needs_no_shuffle_on_its_keys(spark, folder):
+    from depotflow.sources import writers
+
+    target = tempfile.mkdtemp(prefix="depotflow-test-")
+    t = load_tables(spark, folder)
+    counts = {r.table_name: (r.rows, r.partitions)
+              for r in writers.write_join_layout(t.routes, t.packages, t.delivery_attempts, target).collect()}
+    con = duck_connect(folder)
+    assert counts["routes"] == con.execute("SELECT count(*), count(DISTINCT route_date) FROM routes").fetchone()
+    assert counts["packages"][0] == con.execute("SELECT count(*) FROM packages").fetchone()[0]
+    assert counts["delivery_attempts"][0] == con.execute(
+        "SELECT count(DISTINCT attempt_id) FROM delivery_attempts").fetchone()[0]
+    suffix = os.path.basename(target).replace("-", "_")
+    for table, key in ((f"packages_by_route_{suffix}", "route_id"), (f"attempts_by_package_{suffix}", "package_id")):
+        plan = spark.table(table).groupBy(key).count()._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
