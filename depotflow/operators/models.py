@@ -255,7 +255,7 @@ def _features(examples: DataFrame) -> DataFrame:
     minutes = F.col("planned_duration_min").cast("double")
     return (
         examples.select(
-            "attempt_id", "label", "route_date",
+            "attempt_id", "label", "route_date", "station_id",
             F.coalesce("zone_type", F.lit("unknown")).alias("zone_type"),
             F.coalesce("service_type", F.lit("unknown")).alias("service_type"),
             F.coalesce(F.dayofweek("route_date").cast("string"), F.lit("unknown")).alias("weekday"),
@@ -277,14 +277,16 @@ def _features(examples: DataFrame) -> DataFrame:
     )
 
 
-def first_attempt_failure_model(attempts: DataFrame, packages: DataFrame, routes: DataFrame, drivers: DataFrame,
-                                stations: DataFrame, cutoff: str = "2026-01-19") -> DataFrame:
+def score_failure_risk(attempts: DataFrame, packages: DataFrame, routes: DataFrame, drivers: DataFrame,
+                       stations: DataFrame, cutoff: str = "2026-01-19") -> DataFrame:
     """Train a logistic model of first-attempt failure on examples routed
-    before ``cutoff`` and score every other example: (attempt_id, p_fail).
+    before ``cutoff`` and score every other example.
 
-    Zip, driver and station enter as failure rates learned from the training examples
-    only (smoothed toward the training rate, and out-of-fold for training
-    examples), so neither a scored label nor an example's own label leaks in.
+    Returns (attempt_id, station_id, route_date, label, p_fail) per scored
+    example. Zip, driver and station enter as failure rates learned from the
+    training examples only (smoothed toward the training rate, and
+    out-of-fold for training examples), so neither a scored label nor an
+    example's own label leaks in.
     """
     spark = attempts.sparkSession
     ensure_checkpoint_dir(spark)
@@ -308,4 +310,36 @@ def first_attempt_failure_model(attempts: DataFrame, packages: DataFrame, routes
     ])
     model = pipeline.fit(featured.where(is_train))
     scored = model.transform(featured.where(~F.coalesce(is_train, F.lit(False))))
-    return scored.select("attempt_id", vector_to_array("probability")[1].alias("p_fail"))
+    return scored.select("attempt_id", "station_id", "route_date", "label",
+                         vector_to_array("probability")[1].alias("p_fail"))
+
+
+def first_attempt_failure_model(attempts: DataFrame, packages: DataFrame, routes: DataFrame, drivers: DataFrame,
+                                stations: DataFrame, cutoff: str = "2026-01-19") -> DataFrame:
+    """(attempt_id, p_fail) for every first attempt routed on or after ``cutoff``,
+    from a model trained on the first attempts routed before it."""
+    return score_failure_risk(attempts, packages, routes, drivers, stations, cutoff).select("attempt_id", "p_fail")
+
+
+def station_day_failure_risk(attempts: DataFrame, packages: DataFrame, routes: DataFrame, drivers: DataFrame,
+                             stations: DataFrame, cutoff: str = "2026-01-19") -> DataFrame:
+    """Per scored station and route date: first attempts, the model's mean
+    predicted failure risk and the realised failure rate, both in percent.
+
+    Shows where the dispatch-time model over- or under-states risk, at the
+    grain dispatchers plan at. The scores are aggregated on the executors;
+    one row per station-day leaves them.
+    """
+    return (
+        score_failure_risk(attempts, packages, routes, drivers, stations, cutoff)
+        .groupBy("station_id", "route_date")
+        .agg(F.count(F.lit(1)).alias("first_attempts"), F.avg("p_fail").alias("_p"), F.avg("label").alias("_y"))
+        .join(stations.select("station_id", "station_code"), "station_id")
+        .select(
+            "station_code",
+            "route_date",
+            "first_attempts",
+            (F.col("_p") * 100.0).alias("predicted_failure_pct"),
+            (F.col("_y") * 100.0).alias("actual_failure_pct"),
+        )
+    )

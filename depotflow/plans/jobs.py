@@ -343,3 +343,8 @@ def driver_success_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
 def first_attempt_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return models.first_attempt_failure_model(_current(t), t.packages, t.routes, t.drivers, t.delivery_stations)
+
+
+def station_day_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return models.station_day_failure_risk(_current(t), t.packages, t.routes, t.drivers, t.delivery_stations)

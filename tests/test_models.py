@@ -164,3 +164,29 @@ def test_failure_model_beats_the_training_rate(spark, name):
     model_loss = _log_loss(joined["p_fail"].to_numpy(), y)
     baseline_loss = _log_loss(np.full(len(y), train_rate), y)
     assert model_loss < baseline_loss
+
+
+def test_station_day_failure_risk_sums_the_scores(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    result = jobs.station_day_failure_risk(spark, folder).collect()
+    t = load_tables(spark, folder)
+    examples = models.failure_examples(current_attempts(t.delivery_attempts), t.packages, t.routes, t.drivers,
+                                       t.delivery_stations)
+    held_out = (examples.where(~F.coalesce(F.col("route_date") < F.lit("2026-01-19").cast("date"), F.lit(False)))
+                .join(t.delivery_stations.select("station_id", "station_code"), "station_id")
+                .groupBy("station_code", "route_date")
+                .agg(F.count(F.lit(1)).alias("n"), (F.avg("label") * 100).alias("y"))
+                .collect())
+    want = {(r.station_code, r.route_date): (r.n, r.y) for r in held_out}
+    got = {(r.station_code, r.route_date): r for r in result}
+    assert set(got) == set(want)
+    for key, (n, y) in want.items():
+        row = got[key]
+        assert row.first_attempts == n
+        assert row.actual_failure_pct == pytest.approx(y, abs=1e-9)
+        assert 0.0 <= row.predicted_failure_pct <= 100.0
+    # Weighted by first attempts, the predicted rates average to the mean score.
+    scores = jobs.first_attempt_failure_model(spark, folder).agg(F.avg("p_fail")).first()[0]
+    total = sum(r.first_attempts for r in result)
+    weighted = sum(r.predicted_failure_pct * r.first_attempts for r in result) / total
+    assert weighted == pytest.approx(100 * scores, abs=1e-6)
