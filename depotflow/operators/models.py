@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.expressions import failed_flag
@@ -180,6 +180,29 @@ def driver_success_shrinkage(attempts: DataFrame, packages: DataFrame, routes: D
     )
 
 
+def driver_shrunk_rank(attempts: DataFrame, packages: DataFrame, routes: DataFrame, stations: DataFrame,
+                       k: int = 5) -> DataFrame:
+    """Per station, the k best and k worst drivers by shrunk first-attempt
+    success (ties cut by lower driver_id), with no minimum-attempts cut: the
+    shrinkage already keeps a driver with few attempts near the station norm.
+
+    A driver in both sets appears once, as best. Each side is a row-number
+    filter per station, which Spark runs with a partial limit before the
+    shuffle.
+    """
+    shrunk = driver_success_shrinkage(attempts, packages, routes, stations)
+    best = Window.partitionBy("station_code").orderBy(F.desc("shrunk_success_pct"), F.asc_nulls_last("driver_id"))
+    worst = Window.partitionBy("station_code").orderBy(F.asc("shrunk_success_pct"), F.asc_nulls_last("driver_id"))
+    columns = ["station_code", "cohort", "rank", "driver_id", "attempts", "successes", "shrunk_success_pct"]
+    top = shrunk.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    bottom = shrunk.withColumn("rank", F.row_number().over(worst)).where(F.col("rank") <= k)
+    bottom_only = bottom.join(top.select("station_code", "driver_id"), ["station_code", "driver_id"], "left_anti")
+    return (
+        top.withColumn("cohort", F.lit("best")).select(*columns)
+        .unionByName(bottom_only.withColumn("cohort", F.lit("worst")).select(*columns))
+    )
+
+
 # ---------------------------------------------------------------------------
 # First-attempt failure risk at dispatch
 # ---------------------------------------------------------------------------

@@ -348,3 +348,8 @@ def first_attempt_failure_model(spark: SparkSession, folder: str) -> DataFrame:
 def station_day_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return models.station_day_failure_risk(_current(t), t.packages, t.routes, t.drivers, t.delivery_stations)
+
+
+def driver_shrunk_rank(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return models.driver_shrunk_rank(_current(t), t.packages, t.routes, t.delivery_stations)

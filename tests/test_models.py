@@ -190,3 +190,24 @@ def test_station_day_failure_risk_sums_the_scores(spark):
     total = sum(r.first_attempts for r in result)
     weighted = sum(r.predicted_failure_pct * r.first_attempts for r in result) / total
     assert weighted == pytest.approx(100 * scores, abs=1e-6)
+
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_driver_shrunk_rank_matches_a_sort(small_tables, k):
+    stations, routes, packages, attempts, _ = small_tables
+    shrunk = models.driver_success_shrinkage(current_attempts(attempts), packages, routes, stations).collect()
+    want = set()
+    for code in {r.station_code for r in shrunk}:
+        rows = [r for r in shrunk if r.station_code == code]
+
+        def order(r, sign):
+            return (sign * r.shrunk_success_pct, r.driver_id is None, r.driver_id or 0)
+
+        best = sorted(rows, key=lambda r: order(r, -1))[:k]
+        worst = sorted(rows, key=lambda r: order(r, 1))[:k]
+        best_ids = {r.driver_id for r in best}
+        want |= {(code, "best", i + 1, r.driver_id) for i, r in enumerate(best)}
+        want |= {(code, "worst", i + 1, r.driver_id) for i, r in enumerate(worst) if r.driver_id not in best_ids}
+    got = models.driver_shrunk_rank(current_attempts(attempts), packages, routes, stations, k=k).collect()
+    assert len(got) == len(want)
+    assert {(r.station_code, r.cohort, r.rank, r.driver_id) for r in got} == want
