@@ -159,7 +159,9 @@ def driver_success_shrinkage(attempts: DataFrame, packages: DataFrame, routes: D
     """
     per_route = route_attempt_counts(attempts.where(F.col("attempt_number") == 1), packages, routes,
                                      first_attempt_metrics(), route_columns=("station_id", "driver_id"))
-    per_driver = per_route.groupBy("station_id", "driver_id").agg(
+    # A route without a station matches no station row, so it is dropped here,
+    # before the fit, rather than at the final join.
+    per_driver = per_route.where(F.col("station_id").isNotNull()).groupBy("station_id", "driver_id").agg(
         F.sum("n").cast("long").alias("n"), F.sum("s").cast("long").alias("s"))
     histogram = per_driver.groupBy("station_id", "n", "s").agg(F.count(F.lit(1)).alias("drivers"))
     priors = histogram.groupBy("station_id").applyInPandas(_fit_station, PRIOR_SCHEMA)
