@@ -218,9 +218,11 @@ NUMERIC_FEATURES = (
     "rookie", "utilization", "log_station_day_packages", "zip_rate", "driver_rate", "station_rate",
     "missing_route_plan",
 )
-# Prior weight, in examples, of the smoothed per-zip and per-driver failure
-# rates learned from the training examples, and the number of folds used to
-# keep an example's own label out of its rates.
+# Prior weight, in examples, of the smoothed per-zip, per-driver and
+# per-station failure rates learned from the training examples, and the
+# number of folds used to keep an example's own label out of its rates. The
+# per-key aggregates are at most keys x folds rows, so adaptive execution can
+# broadcast them into the example-grain joins.
 ENCODING_PRIOR_WEIGHT = 50.0
 ENCODING_FOLDS = 5
 
