@@ -12,13 +12,14 @@ attempts counted. The feed is then applied one recorded day at a time. A
 batch touches the station-days of the packages it has rows for; only those
 partitions of the attempt store are read (semi-join on the partition
 columns, which Spark prunes), merged with the batch and rewritten. Then the
-touched KPI rows are read back, their attempt columns recomputed from the
-stored attempts, and rewritten. Package counts and utilization do not depend
-on attempts, so a batch never rescans packages or routes. Both rewrites use
-dynamic partition overwrite. A commit log records
-finished batches; a restart re-applies the first batch not in it, and since
-each batch rewrites whole partitions from the stored state, re-applying one
-gives the same result.
+touched KPI rows are rebuilt and rewritten. Their attempt columns are
+recomputed from the stored attempts. Their fixed columns (station code,
+packages, utilization) do not depend on attempts, so they come from a small
+unpartitioned ``days`` table written with the initial KPI table, and a batch
+never rescans packages or routes. Both rewrites use dynamic partition
+overwrite. A commit log records finished batches; a restart re-applies the
+first batch not in it, and since each batch rewrites whole partitions from
+the stored state, re-applying one gives the same result.
 
 An attempt is filed under its package's station-day; the feed's corrections
 change status or reason, not the package, so every version of an attempt
@@ -50,6 +51,7 @@ KPI_COLUMNS = [
 FIXED_COLUMNS = KPI_COLUMNS[:5]
 # Declared when reading the KPI store back, so the partition columns keep
 # their types instead of being inferred from folder names.
+DAYS_SCHEMA = "station_id bigint, route_date date, station_code string, packages bigint, utilization_pct double"
 KPI_SCHEMA = (
     "station_code string, packages bigint, utilization_pct double, first_attempts bigint, "
     "first_attempt_success_pct double, second_attempts bigint, route_date date, station_id bigint"
@@ -69,11 +71,19 @@ def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | N
     log_path = os.path.join(target, "_commits")
     staging = os.path.join(target, "_staging")
 
+    days_path = os.path.join(target, "days")
     if not _exists(spark, kpis_path):
+        # Before any feed row: every station-day with packages, no attempts
+        # yet. Its fixed columns are also kept as one small unpartitioned
+        # table, which batches read without listing the KPI partitions.
         daily = days_with_packages(tables.routes, tables.packages)
-        # Before any feed row: every station-day with packages, no attempts yet.
         empty = spark.createDataFrame([], "station_id bigint, route_date date, n1 bigint, s1 bigint, n2 bigint")
-        _replace(station_day_kpis(daily, empty, tables.delivery_stations), kpis_path)
+        station_day_kpis(daily, empty, tables.delivery_stations).select(*FIXED_COLUMNS) \
+            .write.mode("overwrite").parquet(days_path)
+        fixed = spark.read.schema(DAYS_SCHEMA).parquet(days_path)
+        _replace(fixed.join(empty, STATION_DAY_KEYS, "left").select(*FIXED_COLUMNS, *station_day_attempt_columns()),
+                 kpis_path)
+    fixed = spark.read.schema(DAYS_SCHEMA).parquet(days_path)
 
     if not _exists(spark, staging):
         # The feed once, with each row's station-day, partitioned by recorded date.
@@ -109,8 +119,7 @@ def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | N
             *[F.sum(e).alias(n) for n, e in station_day_metrics().items()]
         )
         kpis = (
-            spark.read.schema(KPI_SCHEMA).parquet(kpis_path).join(touched, STATION_DAY, "left_semi")
-            .select(*FIXED_COLUMNS).join(counts, STATION_DAY_KEYS, "left")
+            fixed.join(touched, STATION_DAY, "left_semi").join(counts, STATION_DAY_KEYS, "left")
             .select(*FIXED_COLUMNS, *station_day_attempt_columns())
         )
         _replace(kpis, kpis_path)
