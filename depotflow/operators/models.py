@@ -13,9 +13,11 @@ cluster.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -35,11 +37,12 @@ from depotflow.plans.workspace import ensure_checkpoint_dir
 # Search range of the prior strength alpha + beta, as natural logs, and the
 # grid step of the first pass; the best grid cell is then refined.
 LOG_STRENGTH_RANGE = (-9.0, 35.0)
-LOG_STRENGTH_STEP = 0.25
+LOG_STRENGTH_STEP = 0.5
 # Search range of the prior mean alpha / (alpha + beta), as log-odds.
 LOGIT_MEAN_RANGE = (-14.0, 14.0)
 # Arguments are shifted by this much before the asymptotic series is used.
 _SHIFT = 10
+_SHIFT_STEPS = np.arange(_SHIFT, dtype=float)
 
 
 def _stirling_tail(z: np.ndarray) -> np.ndarray:
@@ -59,9 +62,7 @@ def log_rising_factorial(x: np.ndarray, k: np.ndarray) -> np.ndarray:
     """
     x = np.asarray(x, dtype=float)
     k = np.asarray(k, dtype=float)
-    shift = np.zeros(np.broadcast(x, k).shape)
-    for j in range(_SHIFT):
-        shift = shift + np.log1p(k / (x + j))
+    shift = np.log1p(k[..., None] / (x[..., None] + _SHIFT_STEPS)).sum(axis=-1)
     y = x + _SHIFT
     series = (y - 0.5) * np.log1p(k / y) + k * np.log(y + k) - k + _stirling_tail(y + k) - _stirling_tail(y)
     return series - shift
@@ -94,7 +95,7 @@ def _golden_max(f, lo: float, hi: float, iterations: int = 60) -> tuple[float, f
     return (c, fc) if fc >= fd else (d, fd)
 
 
-def _grid_then_refine(f, lo: float, hi: float, step: float) -> tuple[float, float, bool]:
+def _grid_then_refine(f, lo: float, hi: float, step: float, iterations: int = 60) -> tuple[float, float, bool]:
     """Maximise ``f`` on [lo, hi]: evaluate a grid, then refine around its best
     cell. Also says whether ``f`` never falls below its maximum towards ``hi``
     (the supremum lies at or beyond the upper end)."""
@@ -103,7 +104,7 @@ def _grid_then_refine(f, lo: float, hi: float, step: float) -> tuple[float, floa
     best = int(np.argmax(values))
     at_top = values[-1] >= values[best] - 1e-9 * max(1.0, abs(values[best]))
     left, right = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
-    x, fx = _golden_max(f, left, right)
+    x, fx = _golden_max(f, left, right, iterations)
     if values[best] > fx:
         x, fx = grid[best], values[best]
     return float(x), float(fx), bool(at_top)
@@ -128,7 +129,7 @@ def fit_beta_binomial(s: np.ndarray, n: np.ndarray, w: np.ndarray) -> tuple[floa
             m = 1.0 / (1.0 + math.exp(-logit_m))
             return beta_binomial_loglik(k * m, k * (1.0 - m), s, n, w)
 
-        logit_m, value, _ = _grid_then_refine(at, *LOGIT_MEAN_RANGE, step=1.0)
+        logit_m, value, _ = _grid_then_refine(at, *LOGIT_MEAN_RANGE, step=1.0, iterations=45)
         return logit_m, value
 
     log_k, _, at_top = _grid_then_refine(lambda x: best_mean(x)[1], *LOG_STRENGTH_RANGE, step=LOG_STRENGTH_STEP)
@@ -164,6 +165,10 @@ def driver_success_shrinkage(attempts: DataFrame, packages: DataFrame, routes: D
     per_driver = per_route.where(F.col("station_id").isNotNull()).groupBy("station_id", "driver_id").agg(
         F.sum("n").cast("long").alias("n"), F.sum("s").cast("long").alias("s"))
     histogram = per_driver.groupBy("station_id", "n", "s").agg(F.count(F.lit(1)).alias("drivers"))
+    # The fit runs in Python workers. Pickling this module's functions by
+    # value ships the fit with the task, so executors need numpy and pandas
+    # but not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     priors = histogram.groupBy("station_id").applyInPandas(_fit_station, PRIOR_SCHEMA)
     pooled = per_driver.groupBy("station_id").agg((F.sum("s") * 100.0 / F.sum("n")).alias("pooled_pct"))
     shrunk = 100.0 * (F.col("s") + F.col("prior_alpha")) / (F.col("n") + F.col("prior_alpha") + F.col("prior_beta"))
