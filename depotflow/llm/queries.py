@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import decontaminate, exact_dedup, license_scan, ngram_join, quality, source_mix, token_counts, toxicity, url_filter
+from depotflow.llm import (
+    decontaminate, exact_dedup, language_model, license_scan, ngram_join, quality, source_mix, token_counts, toxicity, url_filter,
+)
 from depotflow.llm.tables import read_corpus_table
 
 #: Sources in code-point order get these weights in turn.
@@ -53,6 +55,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(read_corpus_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; fold 1 of 5 is held out from training."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), fold(5) == 1
+    model = language_model.train_language_model(docs.filter(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def toxicity_model(docs: DataFrame, spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model of a corpus; fold 0 of 5 is held out from training."""
     labels = read_corpus_table(spark, folder, "labels").filter(fold(5) != 0)
