@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from depotflow.llm.tables import id_and_text
+from depotflow.llm.tables import id_and_text, without
 from depotflow.llm.words import LOWER, SPACES, Block, blocks
 
 #: Length of a q-gram in bytes, from 8 to 16.
@@ -177,5 +177,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = benchmark_leaks(docs, benchmark)
+    return without(docs, leaks)

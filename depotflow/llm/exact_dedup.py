@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import id_and_text, stored
+from depotflow.llm.tables import id_and_text, stored, without
 
 #: Splitters are sampled on this many leading characters and a hash, so that long texts never reach the driver.
 PREFIX = 32
@@ -93,5 +93,5 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay.
     """
-    gone = exact_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = exact_duplicates(docs).filter(~F.col("kept"))
+    return without(docs, gone)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.components import connected_components
-from depotflow.llm.tables import id_and_text, stored
+from depotflow.llm.tables import broadcast_if_small, id_and_text, stored, without
 from depotflow.llm.words import WordHasher, mix, text_sets
 
 #: Two sets link when 100 * intersection >= PERCENT * union.
@@ -32,7 +32,7 @@ PERCENT = 80
 #: Longs in a set's sketch, of 64 bits each.
 SKETCH = 8
 
-_SET_SCHEMA = "doc_id long, n_shingles long, set_id long, " + ", ".join(f"s{i} long" for i in range(SKETCH))
+_SET_SCHEMA = "doc_id long, n_shingles long, set_id long, outline binary, " + ", ".join(f"s{i} long" for i in range(SKETCH))
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -40,24 +40,33 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def _folded(outline: np.ndarray, size: int) -> np.ndarray:
+    """The outline that the same set would have with ``size`` bytes."""
+    return np.bitwise_xor.reduce(outline.reshape(-1, size))
+
+
 def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, name and parity sketch of each document's set.
+    """Size, name and parity sketches of each document's set.
 
     A sketch bit is the parity of the number of shingles hashed to it, so two sketches differ in no more bits than the
-    sets in shingles.
+    sets in shingles. The outline has at least a bit for each shingle; the sketch is the outline folded to a fixed size.
     """
     hasher = WordHasher()
     for batch in batches:
-        sizes, names, bits = [], [], np.zeros((len(batch), SKETCH * 64), np.uint8)
+        sizes, names, outlines, sketch = [], [], [], np.zeros((len(batch), SKETCH * 8), np.uint8)
         for row, shingles in enumerate(text_sets(batch.column(1), hasher)):
             sizes.append(len(shingles))
             names.append(_set_id(shingles))
-            bits[row] = np.bincount((shingles % np.uint64(SKETCH * 64)).astype(np.int64), minlength=SKETCH * 64) & 1
-        sketch = np.packbits(bits, axis=1).view(np.int64)
+            bits = max(SKETCH * 64, 1 << len(shingles).bit_length())
+            parity = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+            outline = np.packbits(parity.astype(np.uint8))
+            outlines.append(outline.tobytes())
+            sketch[row] = _folded(outline, SKETCH * 8)
+        sketch = sketch.view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(outlines, pa.binary()),
              *(pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH))],
-            ["doc_id", "n_shingles", "set_id", *(f"s{i}" for i in range(SKETCH))])
+            ["doc_id", "n_shingles", "set_id", "outline", *(f"s{i}" for i in range(SKETCH))])
 
 
 def _ranges(top: int) -> int:
@@ -100,6 +109,19 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                              ["signature", "set_id"])
 
 
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose outlines don't rule a link out."""
+    for batch in batches:
+        keep = []
+        sizes = np.add(batch.column("a_size").to_numpy(), batch.column("b_size").to_numpy()).tolist()
+        for both, x, y in zip(sizes, batch.column("a_outline").to_pylist(), batch.column("b_outline").to_pylist()):
+            size = min(len(x), len(y))
+            x, y = (_folded(np.frombuffer(z, np.uint8), size) for z in (x, y))
+            differ = int.from_bytes((x ^ y).tobytes(), "little").bit_count()
+            keep.append(differ * (100 + PERCENT) <= (100 - PERCENT) * both)
+        yield batch.select(["a", "b", "a_doc", "b_doc"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs ``a, b, text_a, text_b`` whose texts link."""
     hasher = WordHasher()
@@ -122,11 +144,14 @@ def _buckets(text: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, text: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set names whose sets link, compared on one text of each."""
     one = lambda name: sets.select(F.col("set_id").alias(name), F.col("doc_id").alias(f"{name}_doc"),
-                                   F.col("n_shingles").alias(f"{name}_size"))
-    own = lambda name: text.select(F.col("doc_id").alias(f"{name}_doc"), F.col("text").alias(f"{name}_text"))
+                                   F.col("n_shingles").alias(f"{name}_size"), F.col("outline").alias(f"{name}_outline"))
     near = (pairs.join(one("a"), "a").join(one("b"), "b")
             .filter(100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size")))
-    return (near.select("a", "b", "a_doc", "b_doc").join(own("b"), "b_doc").join(own("a"), "a_doc")
+    near = stored(near.mapInArrow(_possible, "a long, b long, a_doc long, b_doc long"), "near-candidates")
+    needed = near.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id")).distinct()
+    text = text.join(broadcast_if_small(needed), "doc_id")
+    own = lambda name: text.select(F.col("doc_id").alias(f"{name}_doc"), F.col("text").alias(f"{name}_text"))
+    return (near.join(own("b"), "b_doc").join(own("a"), "a_doc")
             .select("a", "b", "a_text", "b_text").mapInArrow(_linked, "a long, b long"))
 
 
@@ -146,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     text = id_and_text(docs)
     facts = stored(text.mapInArrow(_facts, _SET_SCHEMA), "near-sets")
-    own = [F.first(f"s{i}").alias(f"s{i}") for i in range(SKETCH)]
+    own = [F.first(c).alias(c) for c in ("outline", *(f"s{i}" for i in range(SKETCH)))]
     sets = stored(facts.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), *own), "near-distinct-sets")
 
@@ -165,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = buckets.join(first.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "signature", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    apart = named.join(mixed.select("signature"), "signature").join(sets.drop("doc_id"), "set_id")
+    apart = named.join(mixed.select("signature"), "signature").join(sets.drop("doc_id", "outline"), "set_id")
     apart = stored(apart, "near-apart")
     x, y = apart.alias("x"), apart.alias("y")
     smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
@@ -189,4 +214,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates of smaller id: one document of each component stays."""
     gone = near_duplicates(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, gone)

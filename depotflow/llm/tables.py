@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def fresh_name(frame: DataFrame, name: str) -> str:
-    """``name``, or a variant of it that no column of ``frame`` has."""
-    taken = {c.lower() for c in frame.columns}
-    return name if name.lower() not in taken else f"{name}_{uuid.uuid4().hex[:8]}"
+#: Ids up to this many are broadcast: 16 MB of longs.
+BROADCAST_IDS = 2_000_000
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """``ids``, written and counted, with a broadcast hint if there are few; a longer list is left to Spark's joins."""
+    ids = stored(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``, with all their columns. Rows without an id stay."""
+    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import id_and_text, stored
+from depotflow.llm.tables import id_and_text, stored, without
 from depotflow.llm.training import descend, labelled_texts, sigmoid
 from depotflow.llm.words import NON_ALNUM, Block, WordHasher, blocks
 
@@ -190,5 +190,5 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score under ``threshold``, with all their columns."""
-    toxic = toxicity_scores(docs, model).filter(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    toxic = toxicity_scores(docs, model).filter(F.col("score") >= threshold)
+    return without(docs, toxic)
