@@ -41,14 +41,17 @@ ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 20.0
 SWEEPS, DRAWS = 2, 4
 
 #: Text of a bundle of documents that is scored together.
-BUNDLE_BYTES = 48 << 20
+BUNDLE_BYTES = 32 << 20
 
 #: Customers seated one by one; later ones are seated in groups of a sixteenth of those before.
 SINGLY = 32
 
 _COUNT_SCHEMA = "word long, context int, n long"
 _WORD_SCHEMA = "word long, contexts array<int>, counts array<long>"
-_MODEL_SCHEMA = "word long, n long, base double, contexts array<int>, extra array<double>"
+_MODEL_SCHEMA = "word long, n long, base double, terms binary"
+
+#: What a context adds to a word's probability. A model row packs these for all contexts of its word.
+_TERM = np.dtype([("context", "u1"), ("extra", "<f4")])
 
 
 def contexts(words: Words) -> np.ndarray:
@@ -210,12 +213,13 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
                     row, context, counts, tables, below, above = _draw(batch, totals, draw)
                     base = base + totals.root(below, above) / DRAWS
                     extra = extra + (counts - DISCOUNT * tables) / (STRENGTH + totals.customers[context]) / DRAWS
-                offsets = batch.column(1).offsets
-                offsets = pa.array(offsets.to_numpy() - offsets[0].as_py(), pa.int32())
+                terms = np.zeros(len(row), _TERM)
+                terms["context"], terms["extra"] = context, extra
+                ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(batch)))) * _TERM.itemsize
+                packed = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(terms.tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.bincount(row, counts, len(batch)).astype(np.int64)), pa.array(base),
-                     pa.ListArray.from_arrays(offsets, pa.array(context.astype(np.int32))),
-                     pa.ListArray.from_arrays(offsets, pa.array(extra))], ["word", "n", "base", "contexts", "extra"])
+                    [batch.column(0), pa.array(np.bincount(row, counts, len(batch)).astype(np.int64)), pa.array(base), packed],
+                    ["word", "n", "base", "terms"])
 
     return LanguageModel(stored(words.mapInArrow(predict, _MODEL_SCHEMA), "language-model"), totals, int(customers[:-1].sum()))
 
@@ -250,20 +254,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     bundled = text.select(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(bundles)).alias("bundle"), "doc_id", "text")
     bundled = bundled.repartition(bundles, "bundle")
     asked = bundled.mapInArrow(_distinct_words, "bundle long, word long")
-    answers = asked.join(model.words, "word").select("bundle", "word", "n", "base", "contexts", "extra")
+    answers = asked.join(model.words, "word").select("bundle", "word", "n", "base", "terms")
     totals, tokens = model.totals, model.tokens
-    end = model.words.filter("word = 0").select("n", "base", "contexts", "extra").first()
+    end = model.words.filter("word = 0").select("n", "base", "terms").first()
     back_off, unseen = totals.back_off(), float(totals.root(np.zeros(1), np.zeros(1))[0])
     space = tokens + 0.5 * (totals.vocabulary + 1)
-    ending = (end.n, end.base * back_off[0] + end.extra[0]) if end else (0, unseen * back_off[0])
+    ending = (end.n, end.base * back_off[0] + float(np.frombuffer(end.terms, _TERM)["extra"][0])) if end else (0, unseen * back_off[0])
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         known = known.combine_chunks().sort_by("word")
         word = known.column("word").to_numpy()
         count, base = known.column("n").to_numpy(), known.column("base").to_numpy()
-        lists = known.column("contexts").combine_chunks()
-        key = np.repeat(np.arange(len(word)), np.diff(lists.offsets.to_numpy())) * CONTEXTS + lists.flatten().to_numpy()
-        extra = known.column("extra").combine_chunks().flatten().to_numpy()
+        packed = known.column("terms").to_pylist()
+        terms = np.frombuffer(b"".join(packed), _TERM)
+        key = np.repeat(np.arange(len(word)), [len(x) // _TERM.itemsize for x in packed]) * CONTEXTS + terms["context"]
+        extra = terms["extra"].copy()
         hasher, found = WordHasher(), []
         for chunk in texts.column("text").chunks:
             for block in blocks(chunk):
