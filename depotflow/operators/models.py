@@ -95,32 +95,65 @@ def _golden_max(f, lo: float, hi: float, iterations: int = 60) -> tuple[float, f
     return (c, fc) if fc >= fd else (d, fd)
 
 
-def _grid_then_refine(f, lo: float, hi: float, step: float, iterations: int = 60) -> tuple[float, float, bool]:
-    """Maximise ``f`` on [lo, hi]: evaluate a grid, then refine around its best
-    cell. Also says whether ``f`` never falls below its maximum towards ``hi``
-    (the supremum lies at or beyond the upper end)."""
+def _grid_then_refine(f, lo: float, hi: float, step: float, iterations: int) -> tuple[float, float]:
+    """Maximise ``f`` on [lo, hi]: evaluate a grid, then refine around its best cell."""
     grid = np.arange(lo, hi + step / 2, step)
     values = np.array([f(x) for x in grid])
     best = int(np.argmax(values))
-    at_top = values[-1] >= values[best] - 1e-9 * max(1.0, abs(values[best]))
     left, right = grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)]
     x, fx = _golden_max(f, left, right, iterations)
-    if values[best] > fx:
-        x, fx = grid[best], values[best]
-    return float(x), float(fx), bool(at_top)
+    return (float(grid[best]), float(values[best])) if values[best] > fx else (float(x), float(fx))
+
+
+def _rising_slopes(x: float, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivative of ``log_rising_factorial(x, k)`` by x, from the same shifted series."""
+    low, high = x + _SHIFT_STEPS, x + k[..., None] + _SHIFT_STEPS
+    y, z = x + _SHIFT, x + k + _SHIFT
+    first = (np.log1p(k / y) + k / (2 * y * z) + (1 / y**2 - 1 / z**2) / 12 - (1 / y**4 - 1 / z**4) / 120
+             + (1 / y**6 - 1 / z**6) / 252 + (k[..., None] / (low * high)).sum(axis=-1))
+    second = (1 / z - 1 / y + (1 / z**2 - 1 / y**2) / 2 + (1 / z**3 - 1 / y**3) / 6 - (1 / z**5 - 1 / y**5) / 30
+              + (1 / z**7 - 1 / y**7) / 42 + (1 / high**2 - 1 / low**2).sum(axis=-1))
+    return first, second
+
+
+def _newton(alpha: float, beta: float, s: np.ndarray, n: np.ndarray, w: np.ndarray) -> tuple[float, float]:
+    """Finish a maximum of the likelihood on its derivatives, by the logs of alpha and beta.
+
+    Near a maximum the likelihood is flat, so its value alone fixes the prior to half the digits only.
+    """
+    point = np.log([alpha, beta])
+    for _ in range(50):
+        a, b = np.exp(point)
+        (sa, saa), (sb, sbb), (sn, snn) = _rising_slopes(a, s), _rising_slopes(b, n - s), _rising_slopes(a + b, n)
+        slope = np.array([a * np.sum(w * (sa - sn)), b * np.sum(w * (sb - sn))])
+        across = -a * b * np.sum(w * snn)
+        curve = np.array([[a * a * np.sum(w * (saa - snn)) + slope[0], across],
+                          [across, b * b * np.sum(w * (sbb - snn)) + slope[1]]])
+        if curve[0, 0] >= 0 or np.linalg.det(curve) <= 0:
+            break  # not at a maximum: keep what the search found
+        step = np.clip(np.linalg.solve(curve, slope), -1, 1)
+        point = point - step
+        if np.abs(step).max() < 1e-14:
+            break
+    return float(np.exp(point[0])), float(np.exp(point[1]))
 
 
 def fit_beta_binomial(s: np.ndarray, n: np.ndarray, w: np.ndarray) -> tuple[float, float] | None:
     """Maximum-likelihood beta prior (alpha, beta) of success counts.
 
-    The likelihood is profiled over the prior strength k = alpha + beta: for
-    each k the mean m = alpha / k is found by a grid and golden-section
-    search on its log-odds, then k is searched the same way on a log scale.
-    Returns None when the likelihood keeps rising (or stays flat) as k grows,
-    that is, when the counts show no more spread than a single shared rate
-    explains and no finite prior is best.
+    Returns None when the counts show no more spread than a single shared rate explains: the likelihood then rises
+    with the prior's strength for ever. Its slope towards an infinite strength tells that exactly. Otherwise the
+    likelihood is searched over strength alpha + beta and mean, and Newton steps finish the maximum found. Rows are
+    sorted first, so their order does not matter.
     """
     s, n, w = (np.asarray(v, dtype=float) for v in (s, n, w))
+    order = np.lexsort((w, s, n))
+    s, n, w = s[order], n[order], w[order]
+    rate = float(np.sum(w * s) / np.sum(w * n)) if np.sum(w * n) else 0.0
+    if not 0 < rate < 1:
+        return None
+    if np.sum(w * (s * (s - 1) / rate + (n - s) * (n - s - 1) / (1 - rate) - n * (n - 1))) <= 0:
+        return None
 
     def best_mean(log_k: float) -> tuple[float, float]:
         k = math.exp(log_k)
@@ -129,15 +162,11 @@ def fit_beta_binomial(s: np.ndarray, n: np.ndarray, w: np.ndarray) -> tuple[floa
             m = 1.0 / (1.0 + math.exp(-logit_m))
             return beta_binomial_loglik(k * m, k * (1.0 - m), s, n, w)
 
-        logit_m, value, _ = _grid_then_refine(at, *LOGIT_MEAN_RANGE, step=1.0, iterations=45)
-        return logit_m, value
+        return _grid_then_refine(at, *LOGIT_MEAN_RANGE, step=1.0, iterations=25)
 
-    log_k, _, at_top = _grid_then_refine(lambda x: best_mean(x)[1], *LOG_STRENGTH_RANGE, step=LOG_STRENGTH_STEP)
-    if at_top:
-        return None
-    logit_m, _ = best_mean(log_k)
-    k, m = math.exp(log_k), 1.0 / (1.0 + math.exp(-logit_m))
-    return k * m, k * (1.0 - m)
+    log_k, _ = _grid_then_refine(lambda x: best_mean(x)[1], *LOG_STRENGTH_RANGE, step=LOG_STRENGTH_STEP, iterations=25)
+    k, m = math.exp(log_k), 1.0 / (1.0 + math.exp(-best_mean(log_k)[0]))
+    return _newton(k * m, k * (1.0 - m), s, n, w)
 
 
 PRIOR_SCHEMA = "station_id bigint, prior_alpha double, prior_beta double"
@@ -197,7 +226,9 @@ def driver_shrunk_rank(attempts: DataFrame, packages: DataFrame, routes: DataFra
     filter per station, which Spark runs with a partial limit before the
     shuffle.
     """
-    shrunk = driver_success_shrinkage(attempts, packages, routes, stations)
+    # Both sides read the rates: store them, so that the priors are fitted once.
+    ensure_checkpoint_dir(attempts.sparkSession)
+    shrunk = driver_success_shrinkage(attempts, packages, routes, stations).checkpoint()
     best = Window.partitionBy("station_code").orderBy(F.desc("shrunk_success_pct"), F.asc_nulls_last("driver_id"))
     worst = Window.partitionBy("station_code").orderBy(F.asc("shrunk_success_pct"), F.asc_nulls_last("driver_id"))
     columns = ["station_code", "cohort", "rank", "driver_id", "attempts", "successes", "shrunk_success_pct"]

@@ -1,29 +1,15 @@
 """Keeping the daily station dashboard current as feed batches arrive.
 
-Two stores live under the target folder, both partitioned by station-day
-(route_date, station_id):
+Under the target folder lie:
 
-* ``attempts``: the current version of every attempt seen so far, filed
-  under its package's station-day;
-* ``kpis``: the station_daily_kpis rows.
+* ``days``: station code, packages and utilization of every station-day with packages, which attempts never change;
+* ``feed``: the attempt feed with each row's station-day, partitioned by route date and written once;
+* ``batches/<date>``: for each recorded day, the attempt counts of the station-days that its rows touch.
 
-The KPI table is first written for every station-day with packages, with no
-attempts counted. The feed is then applied one recorded day at a time. A
-batch touches the station-days of the packages it has rows for; only those
-partitions of the attempt store are read (semi-join on the partition
-columns, which Spark prunes), merged with the batch and rewritten. Then the
-touched KPI rows are rebuilt and rewritten. Their attempt columns are
-recomputed from the stored attempts. Their fixed columns (station code,
-packages, utilization) do not depend on attempts, so they come from a small
-unpartitioned ``days`` table written with the initial KPI table, and a batch
-never rescans packages or routes. Both rewrites use dynamic partition
-overwrite. A commit log records finished batches; a restart re-applies the
-first batch not in it, and since each batch rewrites whole partitions from
-the stored state, re-applying one gives the same result.
-
-An attempt is filed under its package's station-day; the feed's corrections
-change status or reason, not the package, so every version of an attempt
-lands in the same partition.
+A batch recounts the touched station-days from the feed rows recorded so far, reading only their route dates, and
+writes them to a folder of its own. The dashboard is the latest count of each station-day, joined to ``days``. So a
+batch is one small write, rows it does not touch stay as stored, and a batch counts only once its write has committed:
+one cut short is written again by a restart.
 """
 
 from __future__ import annotations
@@ -37,95 +23,55 @@ from depotflow.operators.attempts import current_attempts
 from depotflow.operators.grains import days_with_packages
 from depotflow.operators.stations import station_day_attempt_columns, station_day_kpis, station_day_metrics
 from depotflow.plans.workspace import run_folder
-from depotflow.schema import DELIVERY_ATTEMPTS
 from depotflow.sources.tables import Tables, load_tables
-from depotflow.sources.writers import COMMIT_LOG_SCHEMA, _exists, batch_sizes
+from depotflow.sources.writers import committed
 
-STATION_DAY = ["route_date", "station_id"]
-STATION_DAY_KEYS = ["station_id", "route_date"]
-KPI_COLUMNS = [
-    "station_id", "route_date", "station_code", "packages", "utilization_pct",
-    "first_attempts", "first_attempt_success_pct", "second_attempts",
-]
-# Columns of a station-day that attempts never change.
-FIXED_COLUMNS = KPI_COLUMNS[:5]
-# Declared when reading the KPI store back, so the partition columns keep
-# their types instead of being inferred from folder names.
+STATION_DAY = ["station_id", "route_date"]
 DAYS_SCHEMA = "station_id bigint, route_date date, station_code string, packages bigint, utilization_pct double"
-KPI_SCHEMA = (
-    "station_code string, packages bigint, utilization_pct double, first_attempts bigint, "
-    "first_attempt_success_pct double, second_attempts bigint, route_date date, station_id bigint"
-)
-
-
-def _replace(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*STATION_DAY).parquet(path))
+COUNTS_SCHEMA = "station_id bigint, route_date date, n1 bigint, s1 bigint, n2 bigint, batch_date date"
 
 
-def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | None = None) -> DataFrame:
-    """Apply the attempt feed batch by batch and return the maintained KPI table."""
+def stage_feed(tables: Tables, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``days`` and ``feed`` unless an earlier run has, and return them."""
     spark = tables.delivery_attempts.sparkSession
-    attempts_path = os.path.join(target, "attempts")
-    kpis_path = os.path.join(target, "kpis")
-    log_path = os.path.join(target, "_commits")
-    staging = os.path.join(target, "_staging")
-
-    days_path = os.path.join(target, "days")
-    if not _exists(spark, kpis_path):
-        # Before any feed row: every station-day with packages, no attempts
-        # yet. Its fixed columns are also kept as one small unpartitioned
-        # table, which batches read without listing the KPI partitions.
-        daily = days_with_packages(tables.routes, tables.packages)
-        empty = spark.createDataFrame([], "station_id bigint, route_date date, n1 bigint, s1 bigint, n2 bigint")
-        station_day_kpis(daily, empty, tables.delivery_stations).select(*FIXED_COLUMNS) \
-            .write.mode("overwrite").parquet(days_path)
-        fixed = spark.read.schema(DAYS_SCHEMA).parquet(days_path)
-        _replace(fixed.join(empty, STATION_DAY_KEYS, "left").select(*FIXED_COLUMNS, *station_day_attempt_columns()),
-                 kpis_path)
-    fixed = spark.read.schema(DAYS_SCHEMA).parquet(days_path)
-
-    if not _exists(spark, staging):
-        # The feed once, with each row's station-day, partitioned by recorded date.
+    days_path, feed_path = os.path.join(target, "days"), os.path.join(target, "feed")
+    if not committed(spark, days_path):
+        none = spark.createDataFrame([], "station_id bigint, route_date date, n1 bigint, s1 bigint, n2 bigint")
+        days = station_day_kpis(days_with_packages(tables.routes, tables.packages), none, tables.delivery_stations)
+        days.select("station_id", "route_date", "station_code", "packages", "utilization_pct").write.mode("overwrite").parquet(days_path)
+    if not committed(spark, feed_path):
         station_days = tables.packages.select("package_id", "route_id").join(
             tables.routes.select("route_id", *STATION_DAY), "route_id").drop("route_id")
-        (tables.delivery_attempts.join(station_days, "package_id")
-         .withColumn("batch_date", F.to_date("recorded_at"))
-         .write.mode("overwrite").partitionBy("batch_date").parquet(staging))
-    staged = spark.read.parquet(staging)
+        # An inner join drops rows without a known package before they are shuffled to their route date.
+        (tables.delivery_attempts.drop("note").join(station_days, "package_id")
+         .withColumn("batch_date", F.to_date("recorded_at")).hint("rebalance", "route_date")
+         .write.mode("overwrite").partitionBy("route_date").parquet(feed_path))
+    return spark.read.schema(DAYS_SCHEMA).parquet(days_path), spark.read.parquet(feed_path)
 
-    done = set()
-    if _exists(spark, log_path):
-        done = {r[0] for r in spark.read.schema(COMMIT_LOG_SCHEMA).parquet(log_path).collect()}
-    columns = DELIVERY_ATTEMPTS.fieldNames()
-    has_attempts = _exists(spark, attempts_path)
-    applied = 0
-    for day, rows in batch_sizes(staged):
-        if day in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch = staged.where(F.col("batch_date") == F.lit(day)).select(*columns, *STATION_DAY)
-        touched = batch.select(*STATION_DAY).distinct()
-        merged = batch
-        if has_attempts:
-            stored = spark.read.parquet(attempts_path).join(touched, STATION_DAY, "left_semi")
-            merged = stored.select(*columns, *STATION_DAY).unionByName(batch)
-        _replace(current_attempts(merged), attempts_path)
-        has_attempts = True
 
-        current = spark.read.parquet(attempts_path).join(touched, STATION_DAY, "left_semi")
-        counts = current.groupBy("station_id", "route_date").agg(
-            *[F.sum(e).alias(n) for n, e in station_day_metrics().items()]
-        )
-        kpis = (
-            fixed.join(touched, STATION_DAY, "left_semi").join(counts, STATION_DAY_KEYS, "left")
-            .select(*FIXED_COLUMNS, *station_day_attempt_columns())
-        )
-        _replace(kpis, kpis_path)
-        spark.createDataFrame([(day, rows, None)], COMMIT_LOG_SCHEMA).write.mode("append").parquet(log_path)
-        applied += 1
-    return spark.read.schema(KPI_SCHEMA).parquet(kpis_path).select(*KPI_COLUMNS)
+def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | None = None) -> DataFrame:
+    """Apply the attempt feed batch by batch and return the maintained KPI table."""
+    spark = tables.delivery_attempts.sparkSession
+    days, feed = stage_feed(tables, target)
+    touched: dict = {}  # route dates by recorded day: a few for each
+    for day, route_date in feed.select("batch_date", "route_date").distinct().collect():
+        touched.setdefault(day, []).append(route_date)
+    done, applied = [], 0
+    for day in sorted(touched):
+        path = os.path.join(target, "batches", str(day))
+        if not committed(spark, path):
+            if stop_after is not None and applied >= stop_after:
+                break
+            so_far = feed.where(F.col("route_date").isin(touched[day]) & (F.col("batch_date") <= F.lit(day)))
+            # A row of this batch is the latest version of its attempt, so a touched station-day has one among these.
+            counts = current_attempts(so_far).groupBy(*STATION_DAY).agg(
+                *[F.sum(e).cast("long").alias(n) for n, e in station_day_metrics().items()], F.max("batch_date").alias("batch_date"))
+            counts.where(F.col("batch_date") == F.lit(day)).write.mode("overwrite").parquet(path)
+            applied += 1
+        done.append(path)
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*done) if done else spark.createDataFrame([], COUNTS_SCHEMA)
+    latest = counts.groupBy(*STATION_DAY).agg(F.max_by(F.struct("n1", "s1", "n2"), "batch_date").alias("c"))
+    return days.join(latest.select(*STATION_DAY, "c.*"), STATION_DAY, "left").select(*days.columns, *station_day_attempt_columns())
 
 
 def incremental_station_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:

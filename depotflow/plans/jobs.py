@@ -23,9 +23,18 @@ from depotflow.operators import (
     quality,
     stations,
 )
+from depotflow.plans.workspace import run_folder
 from depotflow.sources.tables import Tables, load_tables
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own run folder and return the table read back."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _current(t: Tables) -> DataFrame:
     return attempts.current_attempts(t.delivery_attempts)
 
@@ -42,22 +51,22 @@ def attempt_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_station_volume(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return grains.daily_station_volume(t.routes, t.packages)
+    return _written(grains.daily_station_volume(t.routes, t.packages), "daily_station_volume")
 
 
 def weekly_station_volume(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return grains.weekly_station_volume(t.routes, t.packages)
+    return _written(grains.weekly_station_volume(t.routes, t.packages), "weekly_station_volume")
 
 
 def package_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return grains.package_outcomes(t.packages, _current(t))
+    return _written(grains.package_outcomes(t.packages, _current(t)), "package_outcomes")
 
 
 def attempts_enriched(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return grains.attempts_enriched(_current(t), t.packages, t.routes, t.delivery_stations, t.drivers)
+    return _written(grains.attempts_enriched(_current(t), t.packages, t.routes, t.delivery_stations, t.drivers), "attempts_enriched")
 
 
 def kpi_first_attempt_success(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,9 @@
 appends, merges keyed by attempt_id and join-friendly layouts.
 
 Every write goes through Spark's file commit protocol, so a table is either
-fully written or not visible. Jobs that work in batches record each
-committed batch in a small commit log next to the target and, on restart,
-skip what the log holds; a batch that is redone overwrites its own partition,
-so replaying one never duplicates rows.
+fully written or not visible. Jobs that work in batches write each batch to
+a place of its own and, on restart, skip those whose write has committed; a
+batch that is redone replaces itself, so replaying one never duplicates rows.
 """
 
 from __future__ import annotations
@@ -15,20 +14,11 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from depotflow.operators.attempts import current_attempts
 from depotflow.schema import DELIVERY_ATTEMPTS, TABLE_NAMES
 from depotflow.sources.tables import Tables, read_table, table_path
 
-COMMIT_LOG_SCHEMA = StructType(
-    [
-        StructField("batch_date", DateType()),
-        StructField("rows_appended", LongType()),
-        StructField("total_rows", LongType()),
-    ]
-)
-
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: tuple[str, ...] = (), replace_partitions: bool = False) -> None:
@@ -104,18 +94,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
     return True
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished: Spark then leaves a ``_SUCCESS`` file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def stage_by_recorded_date(attempts: DataFrame, staging: str) -> DataFrame:
-    """Write the feed once, partitioned by calendar date of recorded_at.
+    """Write the feed partitioned by calendar date of recorded_at, unless an earlier run of the same load has.
 
     Later batches then read one date partition each (partition pruning)
     instead of scanning the whole feed per batch.
     """
-    write_table(attempts.withColumn("batch_date", F.to_date("recorded_at")), staging, partition_by=("batch_date",))
+    if not committed(attempts.sparkSession, staging):
+        # Few files a day, but large days are spread over several tasks.
+        dated = attempts.withColumn("batch_date", F.to_date("recorded_at")).hint("rebalance", "batch_date")
+        write_table(dated, staging, mode="overwrite", partition_by=("batch_date",))
     return attempts.sparkSession.read.parquet(staging)
 
 
@@ -171,52 +172,41 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "data")).select(*DELIVERY_ATTEMPTS.fieldNames())
 
 
-def upsert_attempts(attempts: DataFrame, target: str, buckets: int = 16, stop_after: int | None = None) -> DataFrame:
+def upsert_attempts(attempts: DataFrame, target: str, fold_every: int = 30, stop_after: int | None = None) -> DataFrame:
     """Merge the feed into ``target`` keyed by attempt_id, one recorded day per batch.
 
-    The target is partitioned into ``buckets`` hash buckets of attempt_id.
-    A batch reads only the buckets its rows fall in, keeps the latest
-    version of each attempt_id among those rows and the batch, and replaces
-    exactly those buckets in one write (dynamic partition overwrite: the old
-    files are read by the tasks and swapped out only when the job commits).
-    A later recorded_at replaces, an earlier one never does, so re-merging a
-    committed batch changes nothing. A commit log under ``target/_commits``
-    lists finished batches and a restart resumes after them. Returns the
-    target's current rows.
+    A batch writes the latest version of each of its attempts to a folder of its own, and readers merge: of all
+    committed versions the one with the greatest recorded_at is current. So no batch rewrites what earlier ones stored.
+    Every ``fold_every`` batches the versions are folded into a new snapshot, which bounds what a reader merges. A
+    folder counts once its write has committed; one cut short is written again by a restart, which resumes after the
+    last committed batch. Returns the target's current rows.
     """
     spark = attempts.sparkSession
-    data_path = os.path.join(target, "data")
-    log_path = os.path.join(target, "_commits")
+    staged = stage_by_recorded_date(attempts, os.path.join(target, "_staging"))
     columns = DELIVERY_ATTEMPTS.fieldNames()
-    bucket = F.pmod(F.xxhash64("attempt_id"), F.lit(buckets)).cast("int")
-    staged = stage_by_recorded_date(attempts.withColumn("bucket", bucket), os.path.join(target, "_staging"))
-    done = set()
-    if _exists(spark, log_path):
-        done = {r[0] for r in spark.read.schema(COMMIT_LOG_SCHEMA).parquet(log_path).collect()}
-    # Buckets each day touches: at most days x buckets small rows.
-    touched: dict = {}
-    for day, b in staged.select("batch_date", "bucket").distinct().collect():
-        touched.setdefault(day, []).append(b)
-    stored_schema = StructType(DELIVERY_ATTEMPTS.fields + [StructField("bucket", IntegerType())])
-    has_data = _exists(spark, data_path)
+    days = [day for day, _ in batch_sizes(staged)]
+    version = {day: os.path.join(target, "versions", str(day)) for day in days}
+    snapshot = {day: os.path.join(target, "snapshots", str(day)) for day in days[fold_every - 1::fold_every]}
+
+    def current(until: int) -> DataFrame | None:
+        """Merge of the last committed snapshot and the versions after it, up to batch ``until``."""
+        folded = max((i for i in range(until) if days[i] in snapshot and committed(spark, snapshot[days[i]])), default=-1)
+        paths = ([snapshot[days[folded]]] if folded >= 0 else []) + [version[day] for day in days[folded + 1:until]]
+        return current_attempts(spark.read.schema(DELIVERY_ATTEMPTS).parquet(*paths)) if paths else None
+
     applied = 0
-    for day, rows in batch_sizes(staged):
-        if day in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        merged = staged.where(F.col("batch_date") == F.lit(day)).select(*columns, "bucket")
-        if has_data:
-            existing = spark.read.schema(stored_schema).parquet(data_path).where(F.col("bucket").isin(touched[day]))
-            merged = existing.unionByName(merged)
-        # One shuffle by bucket serves both the latest-version window and the
-        # write, so every bucket is written as one file by one task.
-        latest = current_attempts(merged.repartition("bucket"), within=("bucket",))
-        write_table(latest, data_path, mode="overwrite", partition_by=("bucket",), replace_partitions=True)
-        spark.createDataFrame([(day, rows, None)], COMMIT_LOG_SCHEMA).write.mode("append").parquet(log_path)
-        has_data = True
-        applied += 1
-    return spark.read.schema(stored_schema).parquet(data_path).select(*columns)
+    for i, day in enumerate(days):
+        if not committed(spark, version[day]):
+            if stop_after is not None and applied >= stop_after:
+                days = days[:i]
+                break
+            batch = staged.where(F.col("batch_date") == F.lit(day)).select(*columns)
+            write_table(current_attempts(batch), version[day], mode="overwrite")
+            applied += 1
+        if day in snapshot and not committed(spark, snapshot[day]):
+            write_table(current(i + 1), snapshot[day], mode="overwrite")
+    merged = current(len(days))
+    return spark.createDataFrame([], DELIVERY_ATTEMPTS) if merged is None else merged
 
 
 def write_join_layout(routes: DataFrame, packages: DataFrame, attempts: DataFrame, target: str,

@@ -85,11 +85,11 @@ def test_daily_append_resumes_to_the_whole_feed(spark, feed):
 
 def test_upsert_resumes_to_current_attempts(spark, feed):
     target = _target()
-    writers.upsert_attempts(feed.delivery_attempts, target, buckets=4, stop_after=2)
-    merged = writers.upsert_attempts(feed.delivery_attempts, target, buckets=4)
+    writers.upsert_attempts(feed.delivery_attempts, target, fold_every=2, stop_after=2)
+    merged = writers.upsert_attempts(feed.delivery_attempts, target, fold_every=2)
     assert _rows(merged) == _rows(current_attempts(feed.delivery_attempts))
     # Merging the whole feed again changes nothing.
-    again = writers.upsert_attempts(feed.delivery_attempts, _target(), buckets=4)
+    again = writers.upsert_attempts(feed.delivery_attempts, _target(), fold_every=2)
     assert _rows(again) == _rows(merged)
 
 
@@ -104,26 +104,36 @@ def test_replace_is_repeatable_and_append_adds(spark, feed):
     assert twice == {name: 2 * n for name, n in once.items()}
 
 
-def _partition_files(path):
-    files = {}
-    for root, _, names in os.walk(path):
-        parquet = sorted(n for n in names if n.endswith(".parquet"))
-        if parquet:
-            files[os.path.relpath(root, path)] = parquet
-    return files
+def _files(path):
+    return {os.path.join(root, n): os.path.getmtime(os.path.join(root, n)) for root, _, names in os.walk(path) for n in names}
+
+
+def test_upsert_writes_a_cut_batch_again_and_leaves_the_others(spark, feed):
+    target = _target()
+    writers.upsert_attempts(feed.delivery_attempts, target, fold_every=100, stop_after=3)
+    stored = _files(os.path.join(target, "versions"))
+    # A stop between writing a batch and committing it: files are there, the commit marker is not.
+    os.remove(os.path.join(target, "versions", "2026-01-07", "_SUCCESS"))
+    merged = writers.upsert_attempts(feed.delivery_attempts, target, fold_every=100)
+    assert _rows(merged) == _rows(current_attempts(feed.delivery_attempts))
+    kept = _files(os.path.join(target, "versions"))
+    assert all(kept[f] == t for f, t in stored.items() if "2026-01-07" not in f)
 
 
 def test_incremental_dashboard_equals_the_batch_dashboard(spark, feed):
     target = _target()
     maintain_station_daily_kpis(feed, target, stop_after=3)
-    before = _partition_files(os.path.join(target, "kpis"))
+    before = _files(os.path.join(target, "batches"))
     # The fourth recorded day (2026-01-08) carries second attempts of the
     # 2026-01-07 packages and the late correction of a 2026-01-05 package.
     maintain_station_daily_kpis(feed, target, stop_after=1)
-    after = _partition_files(os.path.join(target, "kpis"))
-    changed = {p for p in before if before[p] != after.get(p)}
-    assert changed == {"route_date=2026-01-05/station_id=1", "route_date=2026-01-07/station_id=1",
-                       "route_date=2026-01-07/station_id=2"}
+    after = _files(os.path.join(target, "batches"))
+    assert {f: t for f, t in after.items() if f in before} == before
+    written = spark.read.parquet(os.path.join(target, "batches", "2026-01-08"))
+    assert {(str(r.route_date), r.station_id) for r in written.collect()} == {
+        ("2026-01-05", 1), ("2026-01-07", 1), ("2026-01-07", 2)}
+    # A stop between writing the batch and committing it.
+    os.remove(os.path.join(target, "batches", "2026-01-08", "_SUCCESS"))
 
     result = maintain_station_daily_kpis(feed, target)
     want = station_ops.station_daily_kpis(feed.delivery_stations, feed.routes, feed.packages,
