@@ -38,11 +38,6 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     return spark.readStream.schema(DELIVERY_ATTEMPTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def event_time(column: str) -> F.Column:
-    """A zone-less timestamp as an event-time column usable for watermarks."""
-    return F.col(column).cast("timestamp")
-
-
 def within_delay(max_delay_hours: float = MAX_DELAY_HOURS) -> F.Column:
     """Rows with a scan time, recorded at most ``max_delay_hours`` after it."""
     seconds = int(max_delay_hours * 3600)
@@ -60,7 +55,9 @@ def run_until_caught_up(stream_writer, checkpoint: str) -> None:
 def table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

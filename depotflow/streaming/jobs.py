@@ -20,7 +20,6 @@ from depotflow.schema import DELIVERED, DELIVERY_ATTEMPTS, FAILED, PLACEHOLDER_P
 from depotflow.streaming.feed import (
     MAX_DELAY_HOURS,
     counting_stream,
-    event_time,
     read_feed_stream,
     replace_batch,
     run_until_caught_up,
@@ -28,27 +27,37 @@ from depotflow.streaming.feed import (
     within_delay,
 )
 
-# How long re-sent copies of a feed row can trail it; copies share recorded_at.
-COPY_WINDOW = "1 hour"
+
+def _append_once(spark: SparkSession, rows: DataFrame, target: str, workdir: str) -> None:
+    """Append each (attempt_id, recorded_at) of a stream once, in whatever order its files land.
+
+    A batch is compared with the stored rows of its own recorded days, so nothing is dropped for being late and no
+    state grows with the feed. A batch that is run again replaces its own rows.
+    """
+    key = ["attempt_id", "recorded_at"]
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh, stored = batch.dropDuplicates(key), table_or_none(spark, target)
+        if stored is not None:
+            first, last = batch.agg(F.min(F.to_date("recorded_at")), F.date_add(F.max(F.to_date("recorded_at")), 1)).first()
+            days = [F.lit(day).cast("timestamp_ntz") for day in (first, last)]
+            seen = stored.where((F.col("batch_id") != batch_id) & (F.col("recorded_at") >= days[0]) & (F.col("recorded_at") < days[1]))
+            fresh = fresh.join(seen.select(*key), key, "left_anti")
+        replace_batch(fresh.withColumn("batch_id", F.lit(batch_id)), target, "batch_id")
+
+    run_until_caught_up(rows.writeStream.foreachBatch(on_batch), os.path.join(workdir, "_checkpoint"))
 
 
 def stream_attempt_ingest(spark: SparkSession, landing: str, workdir: str) -> DataFrame:
     """Append each distinct (attempt_id, recorded_at) row once to a typed Parquet table.
 
-    Corrections (later recorded_at) are further rows. Deduplication state is
-    kept per (attempt_id, recorded_at) until the watermark on recorded_at
-    passes; the file sink and checkpoint make restarts exactly-once.
+    Corrections (later recorded_at) are further rows. The checkpoint and
+    replaceable batches make restarts exactly-once.
     """
     target = os.path.join(workdir, "attempts")
-    rows = (
-        read_feed_stream(spark, landing)
-        .withColumn("_event", event_time("recorded_at"))
-        .withWatermark("_event", COPY_WINDOW)
-        .dropDuplicates(["attempt_id", "recorded_at", "_event"])
-        .select(*DELIVERY_ATTEMPTS.fieldNames())
-    )
-    run_until_caught_up(rows.writeStream.format("parquet").option("path", target), os.path.join(workdir, "_checkpoint"))
-    return spark.read.schema(DELIVERY_ATTEMPTS).parquet(target)
+    _append_once(spark, read_feed_stream(spark, landing).select(*DELIVERY_ATTEMPTS.fieldNames()), target, workdir)
+    stored = table_or_none(spark, target)
+    return spark.createDataFrame([], DELIVERY_ATTEMPTS) if stored is None else stored.select(*DELIVERY_ATTEMPTS.fieldNames())
 
 
 def stream_late_rows_side_output(spark: SparkSession, landing: str, workdir: str,
@@ -58,14 +67,12 @@ def stream_late_rows_side_output(spark: SparkSession, landing: str, workdir: str
     late = (
         read_feed_stream(spark, landing)
         .where(~within_delay(max_delay_hours))
-        .withColumn("_event", event_time("recorded_at"))
-        .withWatermark("_event", COPY_WINDOW)
-        .dropDuplicates(["attempt_id", "recorded_at", "_event"])
         .select("attempt_id", "recorded_at", "attempt_time",
                 minutes_between("recorded_at", "attempt_time").alias("delay_minutes"))
     )
-    run_until_caught_up(late.writeStream.format("parquet").option("path", target), os.path.join(workdir, "_checkpoint"))
-    return spark.read.parquet(target)
+    _append_once(spark, late, target, workdir)
+    stored = table_or_none(spark, target)
+    return spark.createDataFrame([], late.schema) if stored is None else stored.select(*late.columns)
 
 
 def _package_stations(packages: DataFrame, routes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -176,13 +183,13 @@ def stream_station_hourly_failure_alerts(spark: SparkSession, landing: str, work
                                          packages: DataFrame, routes: DataFrame, stations: DataFrame,
                                          min_attempts: int = 20, threshold_pct: float = 15.0,
                                          max_delay_hours: float = MAX_DELAY_HOURS,
-                                         feed_complete: bool = True) -> DataFrame:
+                                         feed_complete: bool = False) -> DataFrame:
     """Alerts for station-hours whose first-attempt failure share reaches a threshold.
 
     An hour is final once the feed has progressed max_delay past its end, as
     no in-time row for it can arrive later; each batch emits the alerts of
-    hours that became final, once. With ``feed_complete`` the hours still open
-    when the feed ends are emitted too.
+    hours that became final, once. Set ``feed_complete`` on the last run only:
+    no further row can come then, so the hours still open are final too.
     """
     lookup = _package_stations(packages, routes, stations)
     increments = os.path.join(workdir, "increments")
