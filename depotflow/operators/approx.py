@@ -23,15 +23,16 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_zips_by_station(packages: DataFrame, routes: DataFrame, stations: DataFrame) -> DataFrame:
     """Estimated distinct non-null dest_zip values per station (exact text).
 
-    Uses a DataSketches HLL sketch merged per station; zips are first counted
-    per route so the sketch update runs once per distinct (route, zip).
+    Each map task sketches its own packages per route, so sketches are shuffled rather than packages, and merged
+    per station.
     """
-    per_route = packages.where(F.col("dest_zip").isNotNull()).select("route_id", "dest_zip").distinct()
+    per_route = (packages.where(F.col("dest_zip").isNotNull()).groupBy("route_id")
+                 .agg(F.hll_sketch_agg("dest_zip", HLL_LG_K).alias("zips")))
     return (
         per_route.join(routes.select("route_id", "station_id"), "route_id")
         .join(stations.select("station_id", "station_code"), "station_id")
         .groupBy("station_code")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("dest_zip", HLL_LG_K)).alias("approx_distinct_zips"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("zips")).alias("approx_distinct_zips"))
     )
 
 

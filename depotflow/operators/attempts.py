@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators._sql import CURRENT_ATTEMPTS_CTE
+from depotflow.schema import DELIVERED
 
 
 def current_attempts(attempts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
@@ -86,3 +87,45 @@ SELECT f.attempt_id, f.versions::BIGINT AS versions,
 FROM r f JOIN r l ON f.attempt_id = l.attempt_id AND f.a = 1 AND l.z = 1
 WHERE f.versions >= 2
 """
+
+
+def attempt_sequence_breaks(attempts: DataFrame, packages: DataFrame) -> DataFrame:
+    """Current attempts that can't follow from the other attempts of their package, one row per rule broken.
+
+    A package is tried again only after a failure, with numbers rising by one and in order of time:
+    ``missing_previous`` (no attempt has the number one lower), ``after_delivery`` (a lower number was delivered),
+    ``time_reversed`` (a lower number has a later time). Attempts with equal numbers are not compared, which the
+    windows' value ranges say directly. Attempts on unknown packages drop before anything is sorted, and with them
+    the placeholder id that so many attempts share.
+    """
+    by_number = Window.partitionBy("package_id").orderBy("attempt_number")
+    lower = by_number.rangeBetween(Window.unboundedPreceding, -1)
+    previous = F.count(F.lit(1)).over(by_number.rangeBetween(-1, -1))
+    rules = F.array(
+        F.when((F.col("attempt_number") > 1) & (previous == 0), "missing_previous"),
+        F.when(F.max(F.col("status") == DELIVERED).over(lower), "after_delivery"),
+        F.when(F.max("attempt_time").over(lower) > F.col("attempt_time"), "time_reversed"),
+    )
+    return (
+        attempts.join(packages.select("package_id"), "package_id", "left_semi")
+        .withColumn("rules", F.array_compact(rules))
+        .select("attempt_id", F.explode("rules").alias("rule"), "package_id", "attempt_number")
+    )
+
+
+ATTEMPT_SEQUENCE_BREAKS_SQL = f"""
+WITH {CURRENT_ATTEMPTS_CTE},
+known AS (SELECT * FROM cur WHERE package_id IN (SELECT package_id FROM packages)),
+earlier AS (
+    SELECT a.attempt_id, b.attempt_number = a.attempt_number - 1 AS is_previous, b.status = 'delivered' AS delivered,
+           b.attempt_time > a.attempt_time AS later
+    FROM known a JOIN known b ON b.package_id = a.package_id AND b.attempt_number < a.attempt_number
+),
+broken AS (
+    SELECT attempt_id, 'missing_previous' AS rule FROM known WHERE attempt_number > 1
+        AND attempt_id NOT IN (SELECT attempt_id FROM earlier WHERE is_previous)
+    UNION ALL SELECT DISTINCT attempt_id, 'after_delivery' FROM earlier WHERE delivered
+    UNION ALL SELECT DISTINCT attempt_id, 'time_reversed' FROM earlier WHERE later
+)
+SELECT attempt_id, rule, package_id, attempt_number FROM broken JOIN known USING (attempt_id)
+"""

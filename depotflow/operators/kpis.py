@@ -3,7 +3,7 @@ undelivered share and the weekly network dashboard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.expressions import delivered_flag, pct, round_half_away, year_week
@@ -181,3 +181,74 @@ SELECT w.year_week, w.packages::BIGINT AS packages, coalesce(f.n, 0)::BIGINT AS
        {rnd("100.0 * (w.attempted - w.delivered) / nullif(w.attempted, 0)", 2)} AS undelivered_pct
 FROM w LEFT JOIN f ON f.year_week = w.year_week
 """
+
+
+# Days after the route date at which its success is reported again.
+RESTATEMENT_DAYS = (0, 1, 3, 7)
+
+
+def restated_first_attempt_success(feed: DataFrame, packages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each route date's first-attempt success as known some days later, next to the final figure.
+
+    ``feed`` is the raw feed: a version of an attempt holds from the day it was recorded until the day the next one
+    is. A report made on a day counts the versions that hold on it, so one pass over the feed serves every report day,
+    and copies cancel out. Versions are counted per package and pair of days before the joins, which collapses the
+    placeholder package id. Reports dated after the feed's last day are left out.
+    """
+    following = F.lead("recorded_at").over(Window.partitionBy("attempt_id").orderBy("recorded_at"))
+    held = (
+        feed.select("attempt_id", "package_id", "attempt_number", "status", F.to_date("recorded_at").alias("known_from"),
+                    following.isNull().alias("is_final"), F.to_date(following).alias("known_until"))
+        .where("attempt_number = 1 AND (is_final OR known_from < known_until)")
+        .groupBy("package_id", "known_from", "known_until")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(delivered_flag()).alias("s"))
+        .join(packages.select("package_id", "route_id"), "package_id")
+        .join(routes.select("route_id", "route_date"), "route_id")
+    )
+    cells = {"final": F.col("known_until").isNull()}
+    for days in RESTATEMENT_DAYS:
+        report_day = F.date_add("route_date", days)
+        cells[str(days)] = (F.col("known_from") <= report_day) & (
+            F.col("known_until").isNull() | (F.col("known_until") > report_day))
+    per_date = held.groupBy("route_date").agg(
+        *[F.sum(F.when(holds, F.col(c)).otherwise(0)).alias(f"{c}_{name}") for name, holds in cells.items() for c in "ns"])
+    reports = F.explode(F.array(*[
+        F.struct(F.lit(d).alias("days_after"), F.col(f"n_{d}").alias("n"), F.col(f"s_{d}").alias("s"))
+        for d in RESTATEMENT_DAYS]))
+    last_day = feed.agg(F.to_date(F.max("recorded_at"))).scalar()
+    return (
+        per_date.where("n_final > 0").select("route_date", "n_final", "s_final", reports.alias("r"))
+        .where(F.date_add("route_date", F.col("r.days_after")) <= last_day)
+        .select(
+            "route_date",
+            "r.days_after",
+            F.col("r.n").alias("known_first_attempts"),
+            round_half_away(pct("r.s", "r.n"), 2).alias("known_success_pct"),
+            F.col("n_final").alias("final_first_attempts"),
+            round_half_away(pct("s_final", "n_final"), 2).alias("final_success_pct"),
+        )
+    )
+
+
+RESTATED_FIRST_ATTEMPT_SUCCESS_SQL = f"""
+WITH report AS (
+    SELECT route_date, days_after, route_date + days_after AS known_by
+    FROM (SELECT DISTINCT route_date FROM routes), (VALUES (0), (1), (3), (7), (99999)) d(days_after)
+),
+latest AS (
+    SELECT route_date, days_after, f.* FROM report JOIN delivery_attempts f ON CAST(f.recorded_at AS DATE) <= known_by
+    QUALIFY row_number() OVER (PARTITION BY route_date, days_after, attempt_id ORDER BY recorded_at DESC) = 1
+),
+counted AS (
+    SELECT l.route_date, l.days_after, count(*) AS n, count_if(l.status = 'delivered') AS s
+    FROM latest l JOIN packages p ON p.package_id = l.package_id
+    JOIN routes r ON r.route_id = p.route_id AND r.route_date = l.route_date
+    WHERE l.attempt_number = 1 GROUP BY 1, 2
+)
+SELECT f.route_date, r.days_after, coalesce(k.n, 0)::BIGINT AS known_first_attempts,
+       {rnd("100.0 * k.s / k.n", 2)} AS known_success_pct, f.n::BIGINT AS final_first_attempts,
+       {rnd("100.0 * f.s / f.n", 2)} AS final_success_pct
+FROM counted f JOIN report r ON r.route_date = f.route_date AND r.days_after < 99999
+LEFT JOIN counted k ON k.route_date = r.route_date AND k.days_after = r.days_after
+WHERE f.days_after = 99999 AND r.known_by <= (SELECT max(CAST(recorded_at AS DATE)) FROM delivery_attempts)
+"""

@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.expressions import failed_flag
+from depotflow.functions.expressions import failed_flag, tenure_bucket
 from depotflow.operators.failures import clean_zip
 from depotflow.operators.grains import days_with_packages, first_attempt_metrics, route_attempt_counts
 from depotflow.plans.workspace import ensure_checkpoint_dir
@@ -245,22 +245,16 @@ def driver_shrunk_rank(attempts: DataFrame, packages: DataFrame, routes: DataFra
 # First-attempt failure risk at dispatch
 # ---------------------------------------------------------------------------
 
-# Categorical and numeric features of the risk model. Every one of them is
-# known when the route is dispatched: package, route, station and driver
-# attributes and the station-day package count, never attempt columns.
-CATEGORICAL_FEATURES = ("zone_type", "service_type", "weekday")
-NUMERIC_FEATURES = (
-    "log_planned_stops", "log_planned_minutes", "minutes_per_stop", "slack_days", "log_tenure_days",
-    "rookie", "utilization", "log_station_day_packages", "zip_rate", "driver_rate", "station_rate",
-    "missing_route_plan",
-)
-# Prior weight, in examples, of the smoothed per-zip, per-driver and
-# per-station failure rates learned from the training examples, and the
-# number of folds used to keep an example's own label out of its rates. The
-# per-key aggregates are at most keys x folds rows, so adaptive execution can
-# broadcast them into the example-grain joins.
-ENCODING_PRIOR_WEIGHT = 50.0
-ENCODING_FOLDS = 5
+# Features of the risk model. Every one of them is known when the route is
+# dispatched: package, route, station and driver attributes and the
+# station-day package count, never attempt columns. Ids and categories are
+# hashed into one sparse vector, so no per-id table is built or joined.
+CATEGORICAL_FEATURES = ("zip", "driver_id", "station_id", "zone_type", "service_type", "weekday", "tenure")
+NUMERIC_FEATURES = ("load", "over_capacity", "urban_weekday", "slack_days", "minutes_per_stop")
+HASH_SLOTS = 1 << 14
+# How strongly a coefficient is pulled to zero, in examples' worth of
+# evidence: an id seen in few training examples stays near zero.
+COEFFICIENT_PRECISION = 60.0
 
 
 def failure_examples(attempts: DataFrame, packages: DataFrame, routes: DataFrame, drivers: DataFrame,
@@ -281,62 +275,22 @@ def failure_examples(attempts: DataFrame, packages: DataFrame, routes: DataFrame
     )
 
 
-def _fold(column: str = "attempt_id") -> F.Column:
-    return F.pmod(F.xxhash64(column), F.lit(ENCODING_FOLDS))
-
-
-def _encode_rate(examples: DataFrame, is_train: F.Column, key: str, name: str, base_rate: float) -> DataFrame:
-    """Add ``name``: the failure rate of the example's ``key`` over the training
-    examples, pulled toward the base rate by ``ENCODING_PRIOR_WEIGHT``
-    pseudo-examples.
-
-    A training example's rate leaves out its own fold (examples hashed into
-    ``ENCODING_FOLDS`` folds by attempt_id), so its label never feeds its own
-    feature; scored examples use the whole training set. Both sides are one
-    aggregate per key (and per key and fold), joined back on the key.
-    """
-    prior_sum = F.lit(ENCODING_PRIOR_WEIGHT * base_rate)
-    prior_n = F.lit(ENCODING_PRIOR_WEIGHT)
-    train = examples.where(is_train & F.col(key).isNotNull()).withColumn("_fold", _fold())
-    totals = train.groupBy(key).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    per_fold = train.groupBy(key, "_fold").agg(F.sum("label").alias("_sf"), F.count(F.lit(1)).alias("_nf"))
-    in_train = F.coalesce(is_train, F.lit(False))
-    return (
-        examples.withColumn("_fold", F.when(in_train, _fold()))
-        .join(totals, key, "left").join(per_fold, [key, "_fold"], "left")
-        .withColumn(name, F.coalesce(
-            (F.col("_s") - F.coalesce("_sf", F.lit(0)) + prior_sum)
-            / (F.col("_n") - F.coalesce("_nf", F.lit(0)) + prior_n),
-            F.lit(base_rate)))
-        .drop("_fold", "_s", "_n", "_sf", "_nf")
-    )
-
-
 def _features(examples: DataFrame) -> DataFrame:
     tenure = F.datediff("route_date", "hire_date")
-    stops = F.col("planned_stops").cast("double")
-    minutes = F.col("planned_duration_min").cast("double")
-    return (
-        examples.select(
-            "attempt_id", "label", "route_date", "station_id",
-            F.coalesce("zone_type", F.lit("unknown")).alias("zone_type"),
-            F.coalesce("service_type", F.lit("unknown")).alias("service_type"),
-            F.coalesce(F.dayofweek("route_date").cast("string"), F.lit("unknown")).alias("weekday"),
-            F.log1p(F.greatest(F.coalesce(stops, F.lit(0.0)), F.lit(0.0))).alias("log_planned_stops"),
-            F.log1p(F.greatest(F.coalesce(minutes, F.lit(0.0)), F.lit(0.0))).alias("log_planned_minutes"),
-            F.coalesce(F.try_divide(minutes, stops), F.lit(0.0)).alias("minutes_per_stop"),
-            F.coalesce(F.datediff("promised_date", "route_date").cast("double"), F.lit(0.0)).alias("slack_days"),
-            F.log1p(F.greatest(F.coalesce(tenure, F.lit(0)), F.lit(0)).cast("double")).alias("log_tenure_days"),
-            F.when(tenure < 90, 1.0).otherwise(0.0).alias("rookie"),
-            F.coalesce(F.try_divide(F.col("station_day_packages").cast("double"),
-                                    F.col("daily_capacity").cast("double")), F.lit(0.0)).alias("utilization"),
-            F.log1p(F.coalesce(F.col("station_day_packages").cast("double"), F.lit(0.0)))
-            .alias("log_station_day_packages"),
-            "zip_rate",
-            "driver_rate",
-            "station_rate",
-            F.when(stops.isNull() | minutes.isNull(), 1.0).otherwise(0.0).alias("missing_route_plan"),
-        )
+    load = F.coalesce(F.try_divide("station_day_packages", "daily_capacity"), F.lit(0.0))
+    text = {c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for c in CATEGORICAL_FEATURES[:5]}
+    return examples.select(
+        "attempt_id", "label", "route_date", F.col("station_id").alias("route_station_id"),
+        *[c.alias(name) for name, c in text.items()],
+        F.coalesce(F.dayofweek("route_date").cast("string"), F.lit("unknown")).alias("weekday"),
+        F.coalesce(tenure_bucket(tenure), F.lit("unknown")).alias("tenure"),
+        F.least(load, F.lit(3.0)).alias("load"),
+        (load > 1).cast("double").alias("over_capacity"),
+        F.coalesce(((F.col("zone_type") == "urban") & (F.weekday("route_date") < 5)).cast("double"), F.lit(0.0))
+        .alias("urban_weekday"),
+        F.coalesce(F.datediff("promised_date", "route_date").cast("double"), F.lit(0.0)).alias("slack_days"),
+        F.least(F.coalesce(F.try_divide("planned_duration_min", "planned_stops"), F.lit(0.0)), F.lit(10.0))
+        .alias("minutes_per_stop"),
     )
 
 
@@ -346,35 +300,24 @@ def score_failure_risk(attempts: DataFrame, packages: DataFrame, routes: DataFra
     before ``cutoff`` and score every other example.
 
     Returns (attempt_id, station_id, route_date, label, p_fail) per scored
-    example. Zip, driver and station enter as failure rates learned from the
-    training examples only (smoothed toward the training rate, and
-    out-of-fold for training examples), so neither a scored label nor an
-    example's own label leaks in.
+    example. Coefficients are penalised alike whatever a feature's spread, so
+    rare ids, and ids unseen in training, leave the score to the other features.
     """
-    spark = attempts.sparkSession
-    ensure_checkpoint_dir(spark)
-    examples = failure_examples(attempts, packages, routes, drivers, stations).checkpoint()
-    is_train = F.col("route_date") < F.lit(cutoff).cast("date")
-    base_rate = examples.where(is_train).agg(F.avg("label")).first()[0]
-    if base_rate is None:
+    ensure_checkpoint_dir(attempts.sparkSession)
+    examples = _features(failure_examples(attempts, packages, routes, drivers, stations)).checkpoint()
+    is_train = F.coalesce(F.col("route_date") < F.lit(cutoff).cast("date"), F.lit(False))
+    training_rows = examples.where(is_train).count()
+    if not training_rows:
         raise ValueError(f"no first attempts routed before {cutoff} to train on")
-    encoded_examples = examples
-    for key, name in (("zip", "zip_rate"), ("driver_id", "driver_rate"), ("station_id", "station_rate")):
-        encoded_examples = _encode_rate(encoded_examples, is_train, key, name, base_rate)
-    featured = _features(encoded_examples).checkpoint()
-
-    indexed = [f"{c}_index" for c in CATEGORICAL_FEATURES]
-    encoded = [f"{c}_onehot" for c in CATEGORICAL_FEATURES]
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + list(NUMERIC_FEATURES), outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4),
-    ])
-    model = pipeline.fit(featured.where(is_train))
-    scored = model.transform(featured.where(~F.coalesce(is_train, F.lit(False))))
-    return scored.select("attempt_id", "station_id", "route_date", "label",
-                         vector_to_array("probability")[1].alias("p_fail"))
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="hashed", numFeatures=HASH_SLOTS),
+        VectorAssembler(inputCols=["hashed", *NUMERIC_FEATURES], outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=25, standardization=False,
+                           regParam=COEFFICIENT_PRECISION / training_rows),
+    ]).fit(examples.where(is_train))
+    return model.transform(examples.where(~is_train)).select(
+        "attempt_id", F.col("route_station_id").alias("station_id"), "route_date", "label",
+        vector_to_array("probability")[1].alias("p_fail"))
 
 
 def first_attempt_failure_model(attempts: DataFrame, packages: DataFrame, routes: DataFrame, drivers: DataFrame,

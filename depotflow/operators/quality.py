@@ -13,8 +13,9 @@ aggregation before any shuffle.
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.expressions import minutes_between, pct, round_half_away
@@ -28,8 +29,11 @@ from depotflow.schema import (
     PLACEHOLDER_PACKAGE_ID,
     PRIMARY_KEYS,
     SCHEMAS,
+    SERVICE_TYPES,
+    STATUSES,
     TABLE_NAMES,
     VALUE_DOMAINS,
+    ZONE_TYPES,
 )
 from depotflow.sources.tables import Tables
 
@@ -210,16 +214,14 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 
 
 def check_value_domains(tables: Tables) -> DataFrame:
-    """Non-null values outside each documented domain (exact comparison)."""
+    """Non-null values outside each documented domain (exact comparison), one pass per table."""
     frames = []
-    for table, column, allowed in VALUE_DOMAINS:
-        c = F.col(column)
-        frames.append(
-            getattr(tables, table)
-            .agg(F.sum(F.when(c.isNotNull() & ~c.isin(*allowed), 1).otherwise(0)).cast("long").alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.coalesce("violations", F.lit(0)).alias("violations"))
-        )
+    for table in dict.fromkeys(t for t, _, _ in VALUE_DOMAINS):
+        domains = {column: allowed for t, column, allowed in VALUE_DOMAINS if t == table}
+        counts = getattr(tables, table).agg(*[
+            F.count(F.when(~F.col(c).isin(*allowed), 1)).alias(c) for c, allowed in domains.items()])
+        frames.append(counts.unpivot([], list(domains), "column_name", "violations")
+                      .select(F.lit(table).alias("table_name"), "column_name", "violations"))
     return _union(frames)
 
 
@@ -335,3 +337,53 @@ SELECT CAST(attempt_time AS DATE) AS attempt_date, count(*)::BIGINT AS attempts,
        {rnd("100.0 * count_if(package_id = 999999999999) / count(*)", 2)} AS placeholder_pct
 FROM cur WHERE attempt_time IS NOT NULL GROUP BY 1
 """
+
+
+# Text columns with a documented domain, by table.
+TEXT_DOMAINS = {
+    "delivery_stations": {"zone_type": ZONE_TYPES},
+    "packages": {"service_type": SERVICE_TYPES},
+    "delivery_attempts": {"status": STATUSES, "failure_reason": FAILURE_REASONS},
+}
+
+
+def conformed(column: str, domain: tuple[str, ...]) -> Column:
+    """The domain value that a stored one misspells by case or white space; null if there is none."""
+    trimmed = F.regexp_replace(column, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    value = F.translate(F.regexp_replace(trimmed, r"\p{IsWhite_Space}+", "_"), ascii_uppercase, ascii_lowercase)
+    return F.when(value.isin(*domain), value)
+
+
+def conform_table(df: DataFrame, domains: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``df`` with misspelt values of the given columns repaired; all other values, rows and copies stay."""
+    return df.withColumns({c: F.coalesce(conformed(c, domain), F.col(c)) for c, domain in domains.items()})
+
+
+def values_outside_domains(df: DataFrame, name: str, domains: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Each distinct stored value of ``df`` outside its column's domain, what it conforms to, and its rows.
+
+    Rows are first counted per combination of the columns, so one pass over the table serves all of them.
+    """
+    combinations = df.groupBy(*domains).agg(F.count(F.lit(1)).alias("n"))
+    found = F.explode(F.array_compact(F.array(*[
+        F.when(~F.col(c).isin(*domain), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("stored_value"),
+                                                 conformed(c, domain).alias("conformed_value")))
+        for c, domain in domains.items()])))
+    return (
+        combinations.select(found.alias("v"), "n").select(F.lit(name).alias("table_name"), "v.*", "n")
+        .groupBy("table_name", "column_name", "stored_value", "conformed_value").agg(F.sum("n").alias("rows"))
+    )
+
+
+_CONFORMED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS stored_value, "
+    rf"translate(regexp_replace(regexp_replace({c}, '^[\s\pZ\x{{85}}\x0B]+|[\s\pZ\x{{85}}\x0B]+$', '', 'g'), "
+    rf"'[\s\pZ\x{{85}}\x0B]+', '_', 'g'), '{ascii_uppercase}', '{ascii_lowercase}') AS v, [{_in_list(d)}] AS domain FROM {t}"
+    for t, columns in TEXT_DOMAINS.items() for c, d in columns.items()
+)
+CONFORM_DOMAIN_VALUES_SQL = f"""
+SELECT table_name, column_name, stored_value, CASE WHEN list_contains(domain, v) THEN v END AS conformed_value,
+       count(*)::BIGINT AS "rows"
+FROM ({_CONFORMED_VALUES_SQL}) WHERE stored_value IS NOT NULL AND NOT list_contains(domain, stored_value)
+GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ column is never weighted by how many packages the route carried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.expressions import (
@@ -356,3 +356,70 @@ FROM d JOIN packages p ON p.package_id = d.package_id JOIN routes r ON r.route_i
 JOIN delivery_stations s ON s.station_id = r.station_id
 GROUP BY 1, 2
 """
+
+
+def station_workload_by_day(stations: DataFrame, routes: DataFrame, packages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per station and calendar day: attempts really made, retries among them, load against capacity, and packages
+    left waiting overnight for another try.
+
+    Attempts count on the day they were made, not on the route date. Days between a station's first and last attempt
+    appear even without attempts. A package waits from its first try until it is delivered or last tried, whichever
+    comes first, so it changes the number waiting on two days only, and a running total over a station's days gives
+    the rest.
+    """
+    package_station = (
+        packages.select("package_id", "route_id").join(routes.select("route_id", "station_id"), "route_id")
+        .join(stations.select("station_id"), "station_id").select("package_id", "station_id")
+    )
+    tries = (
+        attempts.where(F.col("attempt_time").isNotNull())
+        .groupBy("package_id", F.to_date("attempt_time").alias("work_date"))
+        .agg(F.count(F.lit(1)).alias("attempts"), F.sum(F.when(F.col("attempt_number") > 1, 1).otherwise(0)).alias("retries"),
+             F.max(delivered_flag()).alias("delivered"))
+        .join(package_station, "package_id")
+    )
+    package = Window.partitionBy("package_id")
+    waits_from = F.min("work_date").over(package)
+    waits_until = F.coalesce(F.min(F.when(F.col("delivered") == 1, F.col("work_date"))).over(package),
+                             F.max("work_date").over(package))
+    change = (F.col("work_date") == waits_from).cast("int") - (F.col("work_date") == waits_until).cast("int")
+    worked = tries.withColumn("change", change).groupBy("station_id", "work_date").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("attempts", "retries", "change")])
+    days = worked.groupBy("station_id").agg(
+        F.explode(F.sequence(F.min("work_date"), F.max("work_date"))).alias("work_date"))
+    so_far = Window.partitionBy("station_id").orderBy("work_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        days.join(worked, ["station_id", "work_date"], "left").fillna(0, ["attempts", "retries", "change"])
+        .withColumn("waiting", F.sum("change").over(so_far))
+        .join(stations.select("station_id", "station_code", "daily_capacity"), "station_id")
+        .select("station_id", "work_date", "station_code", "attempts", "retries",
+                round_half_away(pct("attempts", "daily_capacity"), 1).alias("load_pct"), "waiting")
+    )
+
+
+STATION_WORKLOAD_BY_DAY_SQL = f"""
+WITH {CURRENT_ATTEMPTS_CTE},
+tries AS (
+    SELECT s.station_id, c.package_id, c.attempt_number, c.status, CAST(c.attempt_time AS DATE) AS d
+    FROM cur c JOIN packages p ON p.package_id = c.package_id JOIN routes r ON r.route_id = p.route_id
+    JOIN delivery_stations s ON s.station_id = r.station_id WHERE c.attempt_time IS NOT NULL
+),
+days AS (
+    SELECT station_id, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS work_date
+    FROM tries GROUP BY 1
+),
+made AS (SELECT station_id, d, count(*) AS n, count_if(attempt_number > 1) AS retries FROM tries GROUP BY 1, 2),
+package AS (SELECT station_id, package_id, min(d) AS first_try, max(d) AS last_try,
+                   min(d) FILTER (status = 'delivered') AS delivered FROM tries GROUP BY 1, 2),
+waits AS (
+    SELECT y.station_id, y.work_date, count(*) AS n FROM days y JOIN package k ON k.station_id = y.station_id
+        AND k.first_try <= y.work_date AND k.last_try > y.work_date
+        AND (k.delivered IS NULL OR k.delivered > y.work_date) GROUP BY 1, 2
+)
+SELECT y.station_id, y.work_date, s.station_code, coalesce(m.n, 0)::BIGINT AS attempts,
+       coalesce(m.retries, 0)::BIGINT AS retries,
+       {rnd("100.0 * coalesce(m.n, 0) / nullif(s.daily_capacity, 0)", 1)} AS load_pct, coalesce(w.n, 0)::BIGINT AS waiting
+FROM days y JOIN delivery_stations s ON s.station_id = y.station_id
+LEFT JOIN made m ON m.station_id = y.station_id AND m.d = y.work_date
+LEFT JOIN waits w ON w.station_id = y.station_id AND w.work_date = y.work_date
+"""

@@ -15,12 +15,15 @@ from depotflow.operators import (
     attempts,
     capacity,
     drivers,
+    effects,
     failures,
     grains,
     kpis,
     models,
     packages,
     quality,
+    rezoning,
+    route_minutes,
     stations,
 )
 from depotflow.plans.workspace import run_folder
@@ -362,3 +365,33 @@ def station_day_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
 def driver_shrunk_rank(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return models.driver_shrunk_rank(_current(t), t.packages, t.routes, t.delivery_stations)
+
+
+def attempt_sequence_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return attempts.attempt_sequence_breaks(_current(t), t.packages)
+
+
+def restated_first_attempt_success(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return kpis.restated_first_attempt_success(t.delivery_attempts, t.packages, t.routes)
+
+
+def station_workload_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return stations.station_workload_by_day(t.delivery_stations, t.routes, t.packages, _current(t))
+
+
+def first_attempt_failure_effects(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return effects.first_attempt_failure_effects(_current(t), t.packages, t.routes, t.drivers, t.delivery_stations)
+
+
+def route_minutes_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return route_minutes.route_minutes_model(t.routes, t.packages, t.drivers, t.delivery_stations)
+
+
+def rezone_stations(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rezoning.rezone_stations(t.delivery_stations, t.routes, t.packages)

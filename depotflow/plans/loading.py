@@ -7,14 +7,21 @@ against its input.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from depotflow.operators.quality import quarantined, validate_attempts
+from pyspark.sql import functions as F
+
+from depotflow.operators.quality import (
+    TEXT_DOMAINS,
+    conform_table,
+    quarantined,
+    validate_attempts,
+    values_outside_domains,
+)
 from depotflow.plans.workspace import ensure_checkpoint_dir, run_folder
 from depotflow.sources import writers
-from depotflow.sources.tables import load_tables
+from depotflow.sources.tables import load_tables, table_path
 
 
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +69,25 @@ def write_join_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_attempts(spark: SparkSession, folder: str) -> DataFrame:
-    """Split distinct feed rows into a clean table and a quarantine table with the broken rule."""
-    ensure_checkpoint_dir(spark)
+    """Split distinct feed rows into a clean table and a quarantine table with the broken rule.
+
+    One write puts every row in the part it belongs to, so the feed is checked once.
+    """
     target = run_folder(spark, "quarantine_attempts")
     t = load_tables(spark, folder)
-    validated = validate_attempts(t.delivery_attempts, t.packages).checkpoint(eager=True)
-    validated.where("rule IS NULL").drop("rule").write.mode("overwrite").parquet(os.path.join(target, "clean"))
-    quarantined(validated).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
-    return spark.read.parquet(os.path.join(target, "quarantine"))
+    part = F.when(F.col("rule").isNull(), "clean").otherwise("quarantine")
+    validate_attempts(t.delivery_attempts, t.packages).withColumn("part", part).write.partitionBy("part").parquet(target)
+    columns = t.delivery_attempts.schema.add("rule", "string").add("part", "string")
+    return quarantined(spark.read.schema(columns).parquet(target).where("part = 'quarantine'"))
+
+
+def conform_domain_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables that have documented text domains anew, misspelt values repaired; report what was outside."""
+    target = run_folder(spark, "conform_domain_values")
+    tables = load_tables(spark, folder)
+    reports = []
+    for name, domains in TEXT_DOMAINS.items():
+        table = getattr(tables, name)
+        writers.write_table(conform_table(table, domains), table_path(target, name))
+        reports.append(values_outside_domains(table, name, domains))
+    return reduce(DataFrame.unionByName, reports)

@@ -81,6 +81,10 @@ CASES = [
     (jobs.never_delivered_packages, packages.NEVER_DELIVERED_PACKAGES_SQL),
     (jobs.unattempted_packages, packages.UNATTEMPTED_PACKAGES_SQL),
     (jobs.delivery_delay_distribution, packages.DELIVERY_DELAY_DISTRIBUTION_SQL),
+    (jobs.attempt_sequence_breaks, attempts.ATTEMPT_SEQUENCE_BREAKS_SQL),
+    (jobs.restated_first_attempt_success, kpis.RESTATED_FIRST_ATTEMPT_SUCCESS_SQL),
+    (jobs.station_workload_by_day, stations.STATION_WORKLOAD_BY_DAY_SQL),
+    (loading.conform_domain_values, quality.CONFORM_DOMAIN_VALUES_SQL),
     (loading.quarantine_attempts, quality.QUARANTINE_ATTEMPTS_SQL),
     (loading.write_append, quality.DQ_ROW_COUNTS_SQL),
 ]
