@@ -20,25 +20,34 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+# How CSV exports are read: quotes inside a value are doubled, values may span lines and keep outer spaces, an empty
+# value is null and a quoted empty one is empty text. Spark gives both as null unless the quoted one reads as
+# something else, so it reads as a marker that no text holds.
+_EMPTY_TEXT = "\ufdd0empty\ufdd0"
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "lineSep": "\n", "escape": '"', "emptyValue": _EMPTY_TEXT}
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one delivery table with its declared schema.
 
-    Parquet is read with the schema directly. For CSV and JSON every column
-    is read as text and converted with ``try_cast``, so a malformed date or
-    number becomes null instead of failing the job (the not-null checks then
-    report it).
+    Parquet is read with the schema directly. For CSV and JSON lines every
+    column is read as text and converted with ``try_cast``, so a malformed date
+    or number becomes null instead of failing the job (the not-null checks then
+    report it). Since a CSV value may span lines, one task reads a whole CSV
+    file: large exports should come as many files.
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt not in ("csv", "json"):
         raise ValueError(f"unsupported format {fmt!r}")
-    text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
-    reader = spark.read.schema(text_schema)
-    raw = reader.option("header", "true").csv(path) if fmt == "csv" else reader.json(path)
-    return raw.select(
-        *[F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name) for f in schema.fields]
-    )
+    reader = spark.read.schema(", ".join(f"`{f.name}` STRING" for f in schema.fields))
+    if fmt == "csv":
+        raw = reader.options(**CSV_OPTIONS).csv(path)
+        raw = raw.select(*[F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) for c in raw.columns])
+    else:
+        raw = reader.json(path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.attempts import current_attempts
@@ -44,17 +44,18 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFram
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def load_typed_tables(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
+def load_typed_tables(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
+                      keep_versions: bool = False) -> DataFrame:
     """Read the five tables with declared schemas and write one typed Parquet table each.
 
     Attempts are written as current attempts (latest version per
-    attempt_id). Writes replace the target, so a rerun gives the same tables.
+    attempt_id), or with all versions and copies if ``keep_versions``. Writes replace the target, so a rerun gives the same tables.
     Returns (table_name, rows) counted from the written tables.
     """
     counts = []
     for name in TABLE_NAMES:
         df = read_table(spark, table_path(source, name, fmt), name, fmt)
-        if name == "delivery_attempts":
+        if name == "delivery_attempts" and not keep_versions:
             df = current_attempts(df)
         out = table_path(target, name)
         write_table(df, out)
@@ -210,30 +211,45 @@ def upsert_attempts(attempts: DataFrame, target: str, fold_every: int = 30, stop
 
 
 def write_join_layout(routes: DataFrame, packages: DataFrame, attempts: DataFrame, target: str,
-                      buckets: int = 16) -> DataFrame:
+                      rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Write routes, packages and current attempts laid out for their joins.
 
     Routes are partitioned by route_date and sorted by station_id within each
-    date. Packages are bucketed by route_id and attempts by package_id into
-    the same number of buckets, each sorted on its key, and registered as
-    tables, so that a join of the stored tables on those keys plans without
-    an exchange. Returns table_name, rows read back and the number of
-    route_date partitions (null for the bucketed tables).
+    date. Packages are bucketed by route_id and attempts by package_id, each
+    sorted on its key, and registered as tables, so that a join on those keys
+    plans without an exchange of the stored table. Buckets grow in number with
+    the tables, to about ``rows_per_bucket`` rows each. Attempts on unknown
+    packages (many share the placeholder id) lie in a partition of their own,
+    ``known_package = false``: joins to packages can leave out that hot bucket.
+    Returns table_name, rows read back and the number of route_date partitions
+    (null for the bucketed tables).
     """
     spark = routes.sparkSession
     routes_path = os.path.join(target, "routes")
-    (routes.repartition("route_date").sortWithinPartitions("station_id")
+    # Ranges split a large date over several tasks and keep its stations in order.
+    (routes.repartitionByRange("route_date", "station_id").sortWithinPartitions("route_date", "station_id")
      .write.mode("overwrite").partitionBy("route_date").parquet(routes_path))
+
     suffix = os.path.basename(target.rstrip("/")).replace("-", "_")
-    names = {"packages": f"packages_by_route_{suffix}", "delivery_attempts": f"attempts_by_package_{suffix}"}
-    (packages.write.mode("overwrite").bucketBy(buckets, "route_id").sortBy("route_id")
-     .option("path", os.path.join(target, "packages")).saveAsTable(names["packages"]))
-    (current_attempts(attempts).write.mode("overwrite").bucketBy(buckets, "package_id").sortBy("package_id")
-     .option("path", os.path.join(target, "delivery_attempts")).saveAsTable(names["delivery_attempts"]))
+
+    def write_bucketed(df: DataFrame, rows: int, key: str, spread: Column, name: str, table: str, *partitions: str) -> None:
+        buckets = 1 << max(3, (rows // rows_per_bucket).bit_length())
+        writer = df.repartition(buckets, spread).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+        if partitions:
+            writer = writer.partitionBy(*partitions)
+        writer.option("path", os.path.join(target, name)).saveAsTable(table)
+
+    known = packages.select("package_id", F.lit(True).alias("known_package"))
+    flagged = current_attempts(attempts).join(known, "package_id", "left").fillna(False, ["known_package"])
+    # A task writes one bucket of known packages; the rows of unknown ones are spread over all tasks.
+    spread = F.when(F.col("known_package"), F.col("package_id")).otherwise(F.col("attempt_id"))
+    by_route, by_package = f"packages_by_route_{suffix}", f"attempts_by_package_{suffix}"
+    write_bucketed(packages, packages.count(), "route_id", F.col("route_id"), "packages", by_route)
+    write_bucketed(flagged, attempts.count(), "package_id", spread, "delivery_attempts", by_package, "known_package")
     stored_routes = spark.read.parquet(routes_path)
     rows = [
         ("routes", stored_routes.count(), stored_routes.select("route_date").distinct().count()),
-        ("packages", spark.table(names["packages"]).count(), None),
-        ("delivery_attempts", spark.table(names["delivery_attempts"]).count(), None),
+        ("packages", spark.table(by_route).count(), None),
+        ("delivery_attempts", spark.table(by_package).count(), None),
     ]
     return spark.createDataFrame(rows, "table_name string, rows bigint, partitions bigint")

@@ -3,9 +3,8 @@
 The feed arrives as Parquet files in a landing folder, in recorded_at order.
 Two kinds of stream jobs run over it:
 
-* Row sinks (typed ingest, late-row side output) use Spark's own streaming
-  deduplication with a watermark on recorded_at, whose state is dropped once
-  the watermark passes, and an exactly-once file sink.
+* Row sinks (typed ingest, late-row side output) append each row once,
+  compared with the stored rows of the same recorded days.
 * Metric streams count each attempt once, with the values of its earliest
   recorded row, and only if that row arrived within ``max_delay`` of the
   scan. ``FirstVersionCounter`` does this per micro-batch: it keeps the
@@ -33,9 +32,16 @@ from depotflow.schema import DELIVERY_ATTEMPTS
 MAX_DELAY_HOURS = 48
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The attempt feed as a stream of Parquet files with the declared schema."""
-    return spark.readStream.schema(DELIVERY_ATTEMPTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The attempt feed as a stream of Parquet files with the declared schema.
+
+    A batch takes every file that has landed, or at most ``files_per_batch``. Only without a limit may files of one
+    landing hold versions of the same attempt in any order.
+    """
+    reader = spark.readStream.schema(DELIVERY_ATTEMPTS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def within_delay(max_delay_hours: float = MAX_DELAY_HOURS) -> F.Column:
@@ -85,11 +91,11 @@ class FirstVersionCounter:
         spark = batch.sparkSession
         earliest_first = Window.partitionBy("attempt_id").orderBy("recorded_at")
         earliest = (
-            batch.where(within_delay(self.max_delay_hours))
-            .withColumn("attempt_date", F.to_date("attempt_time"))
-            .withColumn("_v", F.row_number().over(earliest_first))
+            batch.withColumn("_v", F.row_number().over(earliest_first))
             .where("_v = 1")
             .drop("_v")
+            .where(within_delay(self.max_delay_hours))
+            .withColumn("attempt_date", F.to_date("attempt_time"))
         )
         # The dates of in-time rows span the delay window plus the batch: few values.
         dates = [r[0] for r in earliest.select("attempt_date").distinct().collect()]
@@ -108,7 +114,7 @@ class FirstVersionCounter:
 
 
 def counting_stream(spark: SparkSession, landing: str, workdir: str, on_new: Callable[[DataFrame, int], None],
-                    max_delay_hours: float = MAX_DELAY_HOURS, files_per_batch: int = 1) -> str:
+                    max_delay_hours: float = MAX_DELAY_HOURS, files_per_batch: int | None = None) -> str:
     """Run a metric stream over the landing folder until it has caught up.
 
     Returns the counted store's path. Running it again later processes only

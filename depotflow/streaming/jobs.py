@@ -91,10 +91,15 @@ def _increments_writer(path: str, build):
     return on_new
 
 
-def _summed(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame | None:
+KEY_TYPES = {"station_code": "string", "attempt_date": "date", "failure_reason": "string", "window_start": "timestamp_ntz"}
+
+
+def _summed(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Totals of the increments stored so far; no rows before anything was counted."""
     increments = table_or_none(spark, path)
     if increments is None:
-        return None
+        columns = [f"{k} {KEY_TYPES[k]}" for k in keys] + [f"{v} bigint" for v in values]
+        increments = spark.createDataFrame([], ", ".join(columns))
     return increments.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
 
@@ -244,6 +249,8 @@ def stream_driver_shift_sessions(spark: SparkSession, landing: str, workdir: str
     """
     store = counting_stream(spark, landing, workdir, lambda rows, batch_id: None, max_delay_hours)
     counted = table_or_none(spark, store)
+    if counted is None:
+        counted = spark.createDataFrame([], DELIVERY_ATTEMPTS)
     drivers_of = packages.select("package_id", "route_id").join(routes.select("route_id", "driver_id"), "route_id")
     rows = counted.join(drivers_of, "package_id").select("driver_id", "attempt_time", "status")
     by_time = Window.partitionBy("driver_id").orderBy("attempt_time")

@@ -19,3 +19,11 @@ def test_ingest_keeps_files_that_land_late(spark):
         spark.createDataFrame(own + own[:1], DELIVERY_ATTEMPTS).coalesce(1).write.parquet(os.path.join(base, "landing", f"day-{day}"))
         got = jobs.stream_attempt_ingest(spark, os.path.join(base, "landing", "*"), os.path.join(base, "work"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_streams_of_an_empty_feed_have_no_rows(spark):
+    base = tempfile.mkdtemp(prefix="depotflow-stream-")
+    landing = os.path.join(base, "landing")
+    spark.createDataFrame([], DELIVERY_ATTEMPTS).write.parquet(landing)
+    for job in (jobs.stream_failure_reason_counts, jobs.stream_placeholder_rate_hourly, jobs.stream_late_rows_side_output):
+        assert job(spark, landing, os.path.join(base, job.__name__)).isEmpty()

@@ -11,6 +11,7 @@ import pytest
 
 from depotflow.operators import approx
 from depotflow.operators._sql import CURRENT_ATTEMPTS_CTE
+from depotflow.operators.attempts import current_attempts
 from depotflow.plans import jobs, loading, reports
 from depotflow.sources.tables import load_tables
 from tests.conftest import data_root, duck_connect
@@ -151,3 +152,12 @@ def test_join_layout_needs_no_shuffle_on_its_keys(spark, folder):
     for table, key in ((f"packages_by_route_{suffix}", "route_id"), (f"attempts_by_package_{suffix}", "package_id")):
         plan = spark.table(table).groupBy(key).count()._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan, plan
+    stored = {
+        "routes": spark.read.parquet(os.path.join(target, "routes")),
+        "packages": spark.table(f"packages_by_route_{suffix}"),
+        "delivery_attempts": spark.table(f"attempts_by_package_{suffix}"),
+    }
+    for name, given in (("routes", t.routes), ("packages", t.packages),
+                        ("delivery_attempts", current_attempts(t.delivery_attempts))):
+        back = stored[name].select(*given.columns)
+        assert back.exceptAll(given).isEmpty() and given.exceptAll(back).isEmpty(), name
