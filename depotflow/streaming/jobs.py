@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.expressions import minutes_between, pct, round_half_away
@@ -75,13 +75,20 @@ def stream_late_rows_side_output(spark: SparkSession, landing: str, workdir: str
     return spark.createDataFrame([], late.schema) if stored is None else stored.select(*late.columns)
 
 
-def _package_stations(packages: DataFrame, routes: DataFrame, stations: DataFrame) -> DataFrame:
-    """Static lookup package_id -> station_code (and the route's driver)."""
+def _per_station(rows: DataFrame, packages: DataFrame, routes: DataFrame, stations: DataFrame, key: str,
+                 **counts: Column) -> DataFrame:
+    """Sums of ``counts`` over ``rows`` per station_code and ``key``.
+
+    Rows are first summed per package, so that the many attempts on the placeholder package are one row in the joins,
+    and the joins start from the batch: routes and stations meet only the packages that it touches.
+    """
+    per_package = rows.groupBy("package_id", key).agg(*[F.sum(c).alias(name) for name, c in counts.items()])
     return (
-        packages.select("package_id", "route_id")
-        .join(routes.select("route_id", "station_id", "driver_id"), "route_id")
+        per_package.join(packages.select("package_id", "route_id"), "package_id")
+        .join(routes.select("route_id", "station_id"), "route_id")
         .join(stations.select("station_id", "station_code"), "station_id")
-        .select("package_id", "station_code", "driver_id")
+        .groupBy("station_code", key)
+        .agg(*[F.sum(name).cast("long").alias(name) for name in counts])
     )
 
 
@@ -107,16 +114,11 @@ def stream_first_attempt_success_by_station_day(spark: SparkSession, landing: st
                                                 packages: DataFrame, routes: DataFrame, stations: DataFrame,
                                                 max_delay_hours: float = MAX_DELAY_HOURS) -> DataFrame:
     """First-attempt success per station and attempt day, counted as attempts arrive."""
-    lookup = _package_stations(packages, routes, stations)
     path = os.path.join(workdir, "increments")
 
     def build(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("attempt_number") == 1).join(lookup, "package_id")
-            .groupBy("station_code", "attempt_date")
-            .agg(F.count(F.lit(1)).alias("first_attempts"),
-                 F.sum(F.when(F.col("status") == DELIVERED, 1).otherwise(0)).alias("delivered"))
-        )
+        return _per_station(rows.where(F.col("attempt_number") == 1), packages, routes, stations, "attempt_date",
+                            first_attempts=F.lit(1), delivered=F.when(F.col("status") == DELIVERED, 1).otherwise(0))
 
     counting_stream(spark, landing, workdir, _increments_writer(path, build), max_delay_hours)
     totals = _summed(spark, path, ["station_code", "attempt_date"], ["first_attempts", "delivered"])
@@ -145,15 +147,11 @@ def stream_reattempt_cost_running(spark: SparkSession, landing: str, workdir: st
                                   unit_cost: float = REATTEMPT_UNIT_COST_EUR,
                                   max_delay_hours: float = MAX_DELAY_HOURS) -> DataFrame:
     """Second attempts per station and day with the station's running total and cost."""
-    lookup = _package_stations(packages, routes, stations)
     path = os.path.join(workdir, "increments")
 
     def build(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("attempt_number") == 2).join(lookup, "package_id")
-            .groupBy("station_code", "attempt_date")
-            .agg(F.count(F.lit(1)).alias("second_attempts"))
-        )
+        return _per_station(rows.where(F.col("attempt_number") == 2), packages, routes, stations, "attempt_date",
+                            second_attempts=F.lit(1))
 
     counting_stream(spark, landing, workdir, _increments_writer(path, build), max_delay_hours)
     daily = _summed(spark, path, ["station_code", "attempt_date"], ["second_attempts"])
@@ -196,7 +194,6 @@ def stream_station_hourly_failure_alerts(spark: SparkSession, landing: str, work
     hours that became final, once. Set ``feed_complete`` on the last run only:
     no further row can come then, so the hours still open are final too.
     """
-    lookup = _package_stations(packages, routes, stations)
     increments = os.path.join(workdir, "increments")
     alerts = os.path.join(workdir, "alerts")
     delay = F.expr(f"INTERVAL {int(max_delay_hours * 3600)} SECONDS")
@@ -216,11 +213,10 @@ def stream_station_hourly_failure_alerts(spark: SparkSession, landing: str, work
         replace_batch(hot.withColumn("batch_id", F.lit(batch_id)), alerts, "batch_id")
 
     def on_new(rows: DataFrame, batch_id: int) -> None:
-        first = rows.where(F.col("attempt_number") == 1).join(lookup, "package_id")
-        inc = first.groupBy("station_code", F.date_trunc("hour", "attempt_time").cast("timestamp_ntz").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("first_attempts"),
-            F.sum(F.when(F.col("status") == FAILED, 1).otherwise(0)).alias("failures"),
-        )
+        first = rows.where(F.col("attempt_number") == 1).withColumn(
+            "window_start", F.date_trunc("hour", "attempt_time").cast("timestamp_ntz"))
+        inc = _per_station(first, packages, routes, stations, "window_start",
+                           first_attempts=F.lit(1), failures=F.when(F.col("status") == FAILED, 1).otherwise(0))
         replace_batch(inc.withColumn("batch_id", F.lit(batch_id)), increments, "batch_id")
         progress = rows.agg(F.max("recorded_at")).first()[0]
         if progress is not None:
@@ -251,8 +247,9 @@ def stream_driver_shift_sessions(spark: SparkSession, landing: str, workdir: str
     counted = table_or_none(spark, store)
     if counted is None:
         counted = spark.createDataFrame([], DELIVERY_ATTEMPTS)
-    drivers_of = packages.select("package_id", "route_id").join(routes.select("route_id", "driver_id"), "route_id")
-    rows = counted.join(drivers_of, "package_id").select("driver_id", "attempt_time", "status")
+    rows = (counted.select("package_id", "attempt_time", "status")
+            .join(packages.select("package_id", "route_id"), "package_id")
+            .join(routes.select("route_id", "driver_id"), "route_id"))
     by_time = Window.partitionBy("driver_id").orderBy("attempt_time")
     gap = F.expr(f"INTERVAL {int(gap_minutes) * 60} SECONDS")
     starts = F.when(

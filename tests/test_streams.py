@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from depotflow.schema import DELIVERY_ATTEMPTS
+from depotflow.schema import DELIVERY_ATTEMPTS, DELIVERY_STATIONS, PACKAGES, ROUTES
 from depotflow.streaming import jobs
 
 
@@ -27,3 +27,25 @@ def test_streams_of_an_empty_feed_have_no_rows(spark):
     spark.createDataFrame([], DELIVERY_ATTEMPTS).write.parquet(landing)
     for job in (jobs.stream_failure_reason_counts, jobs.stream_placeholder_rate_hourly, jobs.stream_late_rows_side_output):
         assert job(spark, landing, os.path.join(base, job.__name__)).isEmpty()
+
+
+def test_alerts_wait_until_their_hour_is_closed_and_come_once(spark):
+    base = tempfile.mkdtemp(prefix="depotflow-stream-")
+    start = dt.datetime(2026, 1, 5, 9, 30)
+    stations = spark.createDataFrame([(1, "AAA-1", "Aton", "urban", 9, None)], DELIVERY_STATIONS)
+    routes = spark.createDataFrame([(1, 1, 1, start.date(), 9, 60, 60)], ROUTES)
+    packages = spark.createDataFrame([(p, 1, "04100", "standard", None) for p in range(12)], PACKAGES)
+    tries = lambda ids, at, failed: [
+        (i, i, 1, at, "failed" if i in failed else "delivered", "out_of_time" if i in failed else None, at, None) for i in ids]
+    landings = [  # attempts land, then nothing happens to that hour but time passing
+        (tries(range(4), start, {1, 2}), 0),
+        (tries([4], start + dt.timedelta(hours=47), ()), 0),
+        (tries([5], start + dt.timedelta(hours=49), ()), 1),
+        (tries([6], start + dt.timedelta(hours=60), ()), 1),
+    ]
+    for number, (rows, alerts) in enumerate(landings):
+        spark.createDataFrame(rows, DELIVERY_ATTEMPTS).coalesce(1).write.parquet(os.path.join(base, "landing", f"part-{number}"))
+        got = jobs.stream_station_hourly_failure_alerts(
+            spark, os.path.join(base, "landing", "*"), os.path.join(base, "work"), packages, routes, stations, min_attempts=4)
+        assert got.count() == alerts
+    assert tuple(got.first()) == ("AAA-1", dt.datetime(2026, 1, 5, 9), 4, 2, 50.0)
