@@ -17,7 +17,7 @@ from depotflow.operators.attempts import current_attempts
 from depotflow.plans.incremental import maintain_station_daily_kpis
 from depotflow.schema import DELIVERY_ATTEMPTS, DELIVERY_STATIONS, DRIVERS, PACKAGES, ROUTES
 from depotflow.sources import writers
-from depotflow.sources.tables import Tables
+from depotflow.sources.tables import Tables, load_tables
 
 
 def _ts(day, hour):
@@ -97,6 +97,8 @@ def test_replace_is_repeatable_and_append_adds(spark, feed):
     target = _target()
     first = dict(writers.write_replace(feed, target))
     assert dict(writers.write_replace(feed, target)) == first
+    for name, stored in load_tables(spark, target).items():
+        assert _rows(stored) == _rows(getattr(feed, name)), name
     target = _target()
     once = dict(writers.write_append(feed, target))
     twice = dict(writers.write_append(feed, target))
@@ -104,6 +106,16 @@ def test_replace_is_repeatable_and_append_adds(spark, feed):
     assert twice == {name: 2 * n for name, n in once.items()}
 
 
+def test_typed_load_keeps_every_row_and_the_latest_attempts(spark, feed):
+    source, target = _target(), _target()
+    writers.write_replace(feed, source)
+    writers.load_typed_tables(spark, source, target)
+    want = feed.replace(delivery_attempts=current_attempts(feed.delivery_attempts))
+    for name, stored in load_tables(spark, target).items():
+        assert stored.dtypes == getattr(want, name).dtypes
+        assert _rows(stored) == _rows(getattr(want, name)), name
+
+
 def _files(path):
     return {os.path.join(root, n): os.path.getmtime(os.path.join(root, n)) for root, _, names in os.walk(path) for n in names}
 
