@@ -100,14 +100,19 @@ class ItemIndex:
         # Bands are two widths wide and start at every width: each run of k + 1 diagonals lies in one whole.
         band = diagonal // width
         low = np.concatenate([band, band - 1])
-        key = (np.tile(row, 2) * len(self.ids) + np.tile(item, 2)) * (1 << 40) + low + (1 << 39)
-        keys, shared = np.unique(key, return_counts=True)
-        rows, items = np.divmod(keys >> 40, len(self.ids))
+        pair = np.tile(row * len(self.ids) + item, 2)
+        order = np.lexsort((low, pair))
+        pair, low = pair[order], low[order]
+        fresh = np.ones(len(pair), bool)
+        fresh[1:] = (pair[1:] != pair[:-1]) | (low[1:] != low[:-1])
+        first = np.flatnonzero(fresh)
+        shared = np.diff(np.append(first, len(pair)))
+        (rows, items), lows = np.divmod(pair[first], len(self.ids)), low[first]
         best: dict[tuple[int, int], int] = {}
         for k in np.flatnonzero(shared >= self.least[items]):
             row, item = int(rows[k]), int(items[k])
             if best.get((row, item)) != 0:
-                start = ((int(keys[k]) & ((1 << 40) - 1)) - (1 << 39)) * (int(self.edits[item]) + 1)
+                start = int(lows[k]) * (int(self.edits[item]) + 1)
                 edits = self._align(data[offsets[row]:offsets[row + 1]], item, start)
                 if edits <= self.edits[item]:
                     best[row, item] = min(edits, best.get((row, item), edits))

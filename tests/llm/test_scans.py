@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from depotflow.llm import decontaminate, license_scan, token_counts, url_filter
+from depotflow.llm.words import blocks
 from tests.llm.conftest import DOCS, prose
 
 
@@ -26,6 +28,13 @@ def test_leaks_with_edits(spark, corpus, empty):
     assert decontaminate.benchmark_leaks(empty, items).count() == decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_among_many_short_texts_and_items():
+    texts = [prose(i, 12) for i in range(3000)]
+    index = decontaminate.ItemIndex(list(enumerate(texts)))
+    block, = blocks(pa.array(texts))
+    assert sorted(index.search(block)) == [(i, i, 0) for i in range(3000)]
+
+
 def test_licenses(spark, corpus):
     docs = corpus.limit(0).unionByName(spark.createDataFrame([
         (1, "Free, under the MIT-License! Also under the mit license.", None, None, None),
