@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import decontaminate, exact_dedup, ngram_join, queries, source_mix, toxicity
-from depotflow.llm.tables import read_corpus_table, stored
+from depotflow.llm.tables import read_corpus_table, stored, with_row_keys
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each text."""
+    """Keep one row of each text, the one with the smallest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
@@ -35,8 +35,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring sources to their target weights: documents the mix takes, with how often (``copies``)."""
-    mixed = source_mix.mix_sources(docs, F.array("source"), queries.SOURCE_WEIGHTS)
-    return docs.join(mixed.filter("copies > 0").select("doc_id", "copies"), "doc_id").select(*docs.columns, "copies")
+    rows = with_row_keys(docs)
+    mixed = source_mix.mix_rows(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), F.array("source"), queries.SOURCE_WEIGHTS, F.col("row"))
+    return rows.join(mixed.filter("copies > 0").select("row", "copies"), "row").select("doc.*", "copies")
 
 
 STAGES = [

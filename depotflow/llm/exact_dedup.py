@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import id_and_text, stored, without
+from depotflow.llm.tables import id_and_text, one_of_each, stored
 
 #: Splitters are sampled on this many leading characters and a hash, so that long texts never reach the driver.
 PREFIX = 32
@@ -89,9 +89,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a smaller id has, with all their columns.
+    """One row of ``docs`` for each text, with all its columns: the one with the smallest id.
 
-    Rows without an id stay.
+    Of rows that repeat an id and its text, or have no id, one stays too.
     """
-    gone = exact_duplicates(docs).filter(~F.col("kept"))
-    return without(docs, gone)
+    return one_of_each(docs, lambda rows: exact_duplicates(rows).select("doc_id", F.col("text_sha256").alias("group")))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.components import connected_components
-from depotflow.llm.tables import broadcast_if_small, id_and_text, stored, without
+from depotflow.llm.tables import broadcast_if_small, id_and_text, one_of_each, stored
 from depotflow.llm.words import WordHasher, mix, text_sets
 
 #: Two sets link when 100 * intersection >= PERCENT * union.
@@ -212,6 +212,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of smaller id: one document of each component stays."""
-    gone = near_duplicates(docs).filter("component_id <> doc_id").select("doc_id")
-    return without(docs, gone)
+    """The rows of ``docs`` without near duplicates of smaller id: one document of each component stays.
+
+    Ids may be null or repeated. Documents without words all stay.
+    """
+    return one_of_each(docs, lambda rows: near_duplicates(rows).select("doc_id", F.col("component_id").alias("group")))

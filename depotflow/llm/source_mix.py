@@ -32,18 +32,22 @@ STEPS = 1 << 14
 FILLERS = 16
 
 
-def word_counts(docs: DataFrame, sources: Column) -> DataFrame:
-    """``doc_id, size, sources``: words (runs without ASCII white space) of each text, and its sources as an array."""
+def word_counts(docs: DataFrame, sources: Column, row: Column, seed: int) -> DataFrame:
+    """``row, doc_id, step, size, sources``: words (runs without ASCII white space) of each text, its sources as an array,
+    and its step of the seeded order."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sizes = [np.diff(np.searchsorted(hasher.spans(block)[0], block.offsets)) for block in blocks(batch.column(2))]
+            sizes = [np.diff(np.searchsorted(hasher.spans(block)[0], block.offsets)) for block in blocks(batch.column(4))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), batch.column(1)],
-                ["doc_id", "size", "sources"])
+                [*batch.columns[:3], pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), batch.column(3)],
+                ["row", "doc_id", "step", "size", "sources"])
 
-    rows = docs.select("doc_id", sources.alias("sources"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(count, "doc_id long, size long, sources array<string>")
+    # Documents without an id are told apart by their text.
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    rows = docs.select(row.alias("row"), "doc_id", F.pmod(place, F.lit(STEPS)).alias("step"), sources.alias("sources"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(count, "row long, doc_id long, step long, size long, sources array<string>")
 
 
 def quotas(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_REPEATS) -> list[float]:
@@ -106,14 +110,14 @@ def route(sizes: Sequence[int], members: Sequence[Sequence[int]], quota: Sequenc
     return taken
 
 
-def _fill(gap: dict[str, int], spare: Sequence[Row]) -> list[tuple[str, int]]:
-    """Choose documents to take once more so that each pattern's gap closes: least repeated first, then large ones.
+def _fill(gap: dict[str, int], spare: Sequence[Row]) -> list[int]:
+    """Choose rows of documents to take once more so that each pattern's gap closes: least repeated first, then large ones.
 
     What is left at the end is less than any of them, or half the smallest.
     """
     added, smallest = {}, {}
-    for row in sorted(spare, key=lambda r: (r.copies, -r["size"], r.step, r.doc_id)):
-        at = (row.pattern, row.doc_id)
+    for row in sorted(spare, key=lambda r: (r.copies, -r["size"], r.step, r.doc_id is None, r.doc_id or 0, r.row)):
+        at = row.row
         if at in added:
             continue
         if row["size"] <= gap[row.pattern]:
@@ -134,14 +138,16 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed
     Sources in code-point order, null last, get ``weights`` in turn, repeating; together their targets equal all words
     of the corpus, none above 3 times its source's size. Returns ``doc_id, size, pattern_size, target, copies, taken``:
     the text's words, those of all documents with the same sources, the (summed) target of its sources, and how often
-    and with how many words it is taken. Null text has no words and is never taken. Rows with a repeated id are
-    documents of their own that are picked together. Equal input and seed give equal results. An empty table gives an
-    empty result.
+    and with how many words it is taken. Null text has no words and is never taken. Rows with a repeated id or none are
+    documents of their own. Equal input and seed give equal results. An empty table gives an empty result.
     """
+    return mix_rows(docs, sources, weights, F.monotonically_increasing_id(), seed).drop("row")
+
+
+def mix_rows(docs: DataFrame, sources: Column, weights: Sequence[float], row: Column, seed: int = 0) -> DataFrame:
+    """``mix_sources`` with one more column, ``row``: the number by which ``docs`` tells its rows apart."""
     spark = docs.sparkSession
-    counted = word_counts(docs, sources).select(
-        "doc_id", "size", F.array_distinct("sources").alias("sources"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STEPS)).alias("step"))
+    counted = word_counts(docs, sources, row, seed).withColumn("sources", F.array_distinct("sources"))
     counted = stored(counted, "mix-sizes")
     patterns = counted.groupBy("sources").agg(F.sum("size").alias("size")).limit(MOST_PATTERNS + 1).collect()
     if len(patterns) > MOST_PATTERNS:
@@ -178,12 +184,12 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed
     planned = planned.join(last, "pattern", "left")
     picked = F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False))
     planned = planned.withColumn("copies", F.when(F.col("size") > 0, F.col("all_copies") + picked.cast("long")).otherwise(0))
-    order = Window.partitionBy("pattern", "copies", F.floor(F.log2("size"))).orderBy("step", "doc_id")
+    order = Window.partitionBy("pattern", "copies", F.floor(F.log2("size"))).orderBy("step", "doc_id", "row")
     spare = (planned.filter((F.col("rest") > 0) & (F.col("size") > 0) & (F.col("copies") < MOST_REPEATS))
-             .select("pattern", "doc_id", "step", "size", "copies")
+             .select("pattern", "row", "doc_id", "step", "size", "copies")
              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= FILLERS).collect())
     added = _fill({p: left for p, (_, left) in ends.items()}, spare)
-    extra = F.broadcast(spark.createDataFrame([(*x, 1) for x in added], "pattern string, doc_id long, added long"))
+    extra = F.broadcast(spark.createDataFrame([(x, 1) for x in added], "row long, added long"))
     copies = F.col("copies") + F.coalesce("added", F.lit(0))
-    return planned.join(extra, ["pattern", "doc_id"], "left").withColumn("copies", copies.cast("long")).select(
-        "doc_id", "size", "pattern_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return planned.join(extra, "row", "left").withColumn("copies", copies.cast("long")).select(
+        "row", "doc_id", "size", "pattern_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

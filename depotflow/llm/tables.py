@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,24 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``ids``, with all their columns. Rows without an id stay."""
     return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``row, doc``: a unique number for each row of ``docs``, and its columns. Ids can be null or repeated.
+
+    The table is written, so that a row keeps its number however often it is read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+
+
+def one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group, with all its columns; a row without an id only if none has one.
+
+    ``group`` takes ``doc_id, text`` with unique ids and returns ``doc_id, group``.
+    """
+    rows = with_row_keys(docs)
+    groups = stored(group(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "group"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"]
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("group").agg(first.alias("row"))
+    gone = groups.select("row").join(kept.select("row"), "row", "left_anti")
+    return rows.join(broadcast_if_small(gone), "row", "left_anti").select("doc.*")

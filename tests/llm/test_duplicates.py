@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from depotflow.llm import exact_dedup, ngram_join
 from depotflow.llm.components import connected_components
 from tests.llm.conftest import DOCS, prose
@@ -53,6 +54,20 @@ def test_text_without_ids_and_repeated_rows(spark):
     assert got == [(4, 4, 3, True), (4, 4, 3, True), (None, 4, 3, False), (None, None, 1, True)]
 
 
+def test_one_row_of_each_text_reaches_the_mix(spark):
+    """Made-up rows: a table taken in twice, texts without ids, and an id that names two texts."""
+    texts = [(i, prose(i, 20), "s0") for i in range(1, 5)]
+    rows = texts + texts + [(None, prose(9, 20), "s0")] * 2 + [(None, texts[0][1], "s0"), (4, prose(8, 20), "s0"), (2, prose(8, 20), "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = sorted([*texts, (None, prose(9, 20), "s0"), (2, prose(8, 20), "s0")], key=repr)
+    once = exact_dedup.drop_exact_duplicates(docs)
+    near = ngram_join.drop_near_duplicates(once)
+    mixed = corpus_pipeline.mix_sources(spark, near, "")
+    for kept in (once, near, mixed.select(*docs.columns)):
+        assert sorted(map(tuple, kept.collect()), key=repr) == want
+    assert {r.copies for r in mixed.collect()} == {1}
+
+
 def test_near_components(spark, corpus, empty):
     want = components({r.doc_id: r.text for r in corpus.collect()})
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(corpus).collect()} == want
