@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import (
-    decontaminate, exact_dedup, language_model, license_scan, ngram_join, quality, source_mix, token_counts, toxicity, url_filter,
+    conversation_trie, decontaminate, embedding_dedup, exact_dedup, language_model, license_scan, ngram_join, quality, source_mix, token_counts, toxicity, url_filter,
 )
-from depotflow.llm.tables import read_corpus_table
+from depotflow.llm.tables import read_corpus_table, stored
 
 #: Sources in code-point order get these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -91,3 +91,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix takes in which sources weigh 5, 2 and 1 in turn."""
     mixed = source_mix.mix_sources(read_corpus_table(spark, folder, "documents"), F.array("source"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", F.col("pattern_size").alias("source_size"), "target", "taken", "copies")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversation prefixes, with openings shared among conversations of the same hundred.
+
+    Conversations of a real service start from shared system prompts and templates. Here each one takes up to five
+    opening turns from the first conversation of its hundred, by a hash of its id.
+    """
+    turns = conversation_trie.ordered_turns(read_corpus_table(spark, folder, "conversations"))
+    turns = stored(turns, "ordered-turns")
+    taken = F.crc32(F.col("conv_id").cast("string")) % 6
+    shared = conversation_trie.share_openings(turns, F.col("conv_id") - F.col("conv_id") % 100, taken)
+    return conversation_trie.prefix_trie(shared, turns.select("conv_id").distinct())
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"))
