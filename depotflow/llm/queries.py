@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import (
-    conversation_trie, decontaminate, embedding_dedup, exact_dedup, language_model, license_scan, ngram_join, quality, source_mix, token_counts, toxicity, url_filter,
+    conversation_trie, decontaminate, embedding_dedup, exact_dedup, language_model, license_scan, ngram_join, quality, source_mix, token_alignment,
+    token_counts, toxicity, url_filter,
 )
 from depotflow.llm.tables import read_corpus_table, stored
 
@@ -109,3 +110,10 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary correspond, with both in the folder that TOKENIZER_DIR names."""
+    vocabulary = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return token_alignment.align_tokens(read_corpus_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"),
+                                        vocabulary("piece_bpe_32k.model"))

@@ -8,6 +8,7 @@ token that crosses a boundary counts for the section that holds its first byte,
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class ByteEncoder:
+    """Encodes text by a byte-level vocabulary, with the same result whatever its length."""
+
+    #: White space from this length on is encoded apart: the pattern would step back through it one by one.
+    LONG = 10_000
+
+    def __init__(self, ranks: dict[bytes, int]):
+        encoding = lambda pattern: tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.words, self.white = encoding(PATTERN), encoding(r"\s+")
+        self.gaps = re.compile("[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % self.LONG)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) < self.LONG:
+            return self.words.encode_to_numpy(text)
+        parts, start = [], 0
+        for gap in self.gaps.finditer(text):  # its last character belongs to the word after it
+            end = gap.end() - (gap.end() < len(text))
+            parts += [self.words.encode_to_numpy(text[start:gap.start()]), self.white.encode_to_numpy(text[gap.start():end])]
+            start = end
+        return np.concatenate([*parts, self.words.encode_to_numpy(text[start:])])
+
+
 def section_starts(text: bytes) -> np.ndarray:
     """First byte of each section: a line with its line feed. An empty text has one empty section."""
     after = np.flatnonzero(np.frombuffer(text, np.uint8) == 0x0A) + 1
@@ -47,12 +70,12 @@ def tokens_by_section(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``vocabulary`` is the path of a byte-level ``.tiktoken`` file on the machine that starts the job; workers get its
     contents. Sections are numbered from 0 and tile the text, line feeds included; ``n_tokens`` of a document's
     sections add up to ``doc_tokens``. Null or empty texts have one section without tokens. Special tokens' names are
-    ordinary text. Other columns are ignored, and repeated rows give their sections each.
+    ordinary text. Other columns are ignored, and repeated rows give their sections each. An empty table gives no rows.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = ByteEncoder(ranks.value)
         length = np.zeros(max(ranks.value.values()) + 1, np.int64)
         for token, rank in ranks.value.items():
             length[rank] = len(token)
@@ -68,7 +91,7 @@ def tokens_by_section(docs: DataFrame, vocabulary: str) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 data = text.encode()
-                tokens = length[np.array(encoding.encode_ordinary(text), np.int64)]
+                tokens = length[encoder.encode(text)]
                 starts = section_starts(data)
                 chars = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
                 bounds = chars[np.append(starts, len(data))]
