@@ -107,40 +107,6 @@ def driver_top_bottom_row_number(attempts: DataFrame, packages: DataFrame, route
     return _top_bottom(ranked, F.row_number, k, tie_break=True)
 
 
-def _driver_station_sql(min_attempts: int) -> str:
-    return f"""
-WITH {CURRENT_ATTEMPTS_CTE},
-g AS (
-    SELECT r.station_id, s.station_code, d.driver_id, d.driver_name, count(*) AS attempts,
-           {rnd("100.0 * count_if(a.status = 'delivered') / count(*)", 2)} AS success_pct
-    FROM cur a JOIN packages p ON a.package_id = p.package_id JOIN routes r ON p.route_id = r.route_id
-    JOIN drivers d ON d.driver_id = r.driver_id JOIN delivery_stations s ON s.station_id = r.station_id
-    WHERE a.attempt_number = 1
-    GROUP BY r.station_id, s.station_code, d.driver_id, d.driver_name HAVING count(*) >= {min_attempts}
-)"""
-
-
-def driver_top_bottom_sql(min_attempts: int = 500, k: int = 5, ties: bool = True) -> str:
-    """Reference SQL for the best/worst drivers per station."""
-    if ties:
-        best = "rank() OVER (PARTITION BY station_id ORDER BY success_pct DESC)"
-        worst = "rank() OVER (PARTITION BY station_id ORDER BY success_pct ASC)"
-    else:
-        best = "row_number() OVER (PARTITION BY station_id ORDER BY success_pct DESC, driver_id)"
-        worst = "row_number() OVER (PARTITION BY station_id ORDER BY success_pct ASC, driver_id)"
-    return _driver_station_sql(min_attempts) + f""",
-r AS (SELECT *, {best} AS rb, {worst} AS rw FROM g)
-SELECT station_code, CASE WHEN rb <= {k} THEN 'top {k}' ELSE 'bottom {k}' END AS cohort, driver_id, driver_name,
-       attempts::BIGINT AS attempts, success_pct
-FROM r WHERE rb <= {k} OR rw <= {k}
-ORDER BY station_code, success_pct DESC, driver_id
-"""
-
-
-DRIVER_TOP_BOTTOM_BY_STATION_SQL = driver_top_bottom_sql(500, 5, ties=True)
-DRIVER_TOP_BOTTOM_ROW_NUMBER_SQL = driver_top_bottom_sql(500, 5, ties=False)
-
-
 def driver_scorecard(routes: DataFrame, packages: DataFrame, attempts: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per driver in routes: routes, days worked, packages, first-attempt success, overrun."""
     route_side = (

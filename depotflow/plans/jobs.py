@@ -14,17 +14,21 @@ from depotflow.operators import (
     approx,
     attempts,
     capacity,
+    conditions,
     drivers,
     effects,
+    failure_rise,
     failures,
     grains,
     kpis,
+    level_shifts,
     models,
     packages,
     quality,
     rezoning,
     route_minutes,
     stations,
+    survival,
 )
 from depotflow.plans.workspace import run_folder
 from depotflow.sources.tables import Tables, load_tables
@@ -395,3 +399,23 @@ def route_minutes_model(spark: SparkSession, folder: str) -> DataFrame:
 def rezone_stations(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return rezoning.rezone_stations(t.delivery_stations, t.routes, t.packages)
+
+
+def delivery_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return survival.delivery_time_survival(_current(t), t.packages, t.routes)
+
+
+def volume_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return level_shifts.volume_level_shifts(t.routes, t.packages)
+
+
+def failure_rise_explained(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return failure_rise.failure_rise_explained(_current(t), t.packages, t.routes, t.delivery_stations)
+
+
+def failure_condition_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return conditions.failure_condition_patterns(_current(t), t.packages, t.routes, t.delivery_stations, t.drivers)

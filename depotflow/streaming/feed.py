@@ -8,12 +8,10 @@ Two kinds of stream jobs run over it:
 * Metric streams count each attempt once, with the values of its earliest
   recorded row, and only if that row arrived within ``max_delay`` of the
   scan. ``FirstVersionCounter`` does this per micro-batch: it keeps the
-  earliest row of each attempt_id in the batch, drops ids counted by earlier
-  batches and records the new ones in a *counted* store partitioned by
-  attempt date. Because an in-time row is recorded within ``max_delay`` of
-  its attempt_time, and versions of an attempt keep its attempt_time, the
-  lookup reads only the store partitions of the dates in the batch. Each
-  batch writes its own partitions (batch_id) with dynamic partition
+  earliest row of each attempt_id in the batch, drops ids that earlier
+  batches have seen and stores the new ones, counted or not. So an attempt
+  whose first row had no time, or came late, is not counted when a correction
+  arrives. Each batch writes its own partition with dynamic partition
   overwrite, so a batch replayed after a failure replaces its earlier output
   and nothing is counted twice.
 """
@@ -78,7 +76,7 @@ class FirstVersionCounter:
 
     ``on_new(rows, batch_id)`` receives the newly counted rows of a batch (the
     eight feed columns plus attempt_date) after they are committed to the
-    counted store, and writes whatever the stream maintains.
+    store, and writes whatever the stream maintains.
     """
 
     def __init__(self, store: str, on_new: Callable[[DataFrame, int], None],
@@ -88,39 +86,39 @@ class FirstVersionCounter:
         self.max_delay_hours = max_delay_hours
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         earliest_first = Window.partitionBy("attempt_id").orderBy("recorded_at")
-        earliest = (
+        new = (
             batch.withColumn("_v", F.row_number().over(earliest_first))
             .where("_v = 1")
             .drop("_v")
-            .where(within_delay(self.max_delay_hours))
             .withColumn("attempt_date", F.to_date("attempt_time"))
+            .withColumn("counted", within_delay(self.max_delay_hours))
         )
-        # The dates of in-time rows span the delay window plus the batch: few values.
-        dates = [r[0] for r in earliest.select("attempt_date").distinct().collect()]
-        if not dates:
-            return
-        seen = table_or_none(spark, self.store)
-        new = earliest
+        seen = table_or_none(batch.sparkSession, self.store)
         if seen is not None:
-            earlier = seen.where(F.col("attempt_date").isin(dates) & (F.col("batch_id") != batch_id))
-            new = earliest.join(earlier.select("attempt_date", "attempt_id"), ["attempt_date", "attempt_id"], "left_anti")
-        replace_batch(new.withColumn("batch_id", F.lit(batch_id)), self.store, "attempt_date", "batch_id")
-        committed = spark.read.parquet(self.store).where(
-            F.col("attempt_date").isin(dates) & (F.col("batch_id") == batch_id)
-        )
-        self.on_new(committed.drop("batch_id"), batch_id)
+            # Only the ids of all earlier attempts are read, and those that this batch repeats go on.
+            earlier = seen.where(F.col("batch_id") != batch_id).select("attempt_id")
+            new = new.join(earlier.join(batch.select("attempt_id"), "attempt_id", "left_semi"), "attempt_id", "left_anti")
+        replace_batch(new.withColumn("batch_id", F.lit(batch_id)), self.store, "batch_id")
+        counted = counted_attempts(batch.sparkSession, self.store)
+        if counted is not None:
+            self.on_new(counted.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+
+
+def counted_attempts(spark: SparkSession, store: str) -> DataFrame | None:
+    """The attempts counted so far, with ``attempt_date`` and the ``batch_id`` that brought them."""
+    seen = table_or_none(spark, store)
+    return None if seen is None else seen.where("counted").drop("counted")
 
 
 def counting_stream(spark: SparkSession, landing: str, workdir: str, on_new: Callable[[DataFrame, int], None],
                     max_delay_hours: float = MAX_DELAY_HOURS, files_per_batch: int | None = None) -> str:
     """Run a metric stream over the landing folder until it has caught up.
 
-    Returns the counted store's path. Running it again later processes only
+    Returns the store's path, to be read with ``counted_attempts``. Running it again later processes only
     files that arrived since, resuming from the checkpoint in ``workdir``.
     """
-    store = os.path.join(workdir, "counted")
+    store = os.path.join(workdir, "attempts_seen")
     handler = FirstVersionCounter(store, on_new, max_delay_hours)
     writer = read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handler)
     run_until_caught_up(writer, os.path.join(workdir, "_checkpoint"))

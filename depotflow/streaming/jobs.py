@@ -19,6 +19,7 @@ from depotflow.functions.expressions import minutes_between, pct, round_half_awa
 from depotflow.schema import DELIVERED, DELIVERY_ATTEMPTS, FAILED, PLACEHOLDER_PACKAGE_ID, REATTEMPT_UNIT_COST_EUR
 from depotflow.streaming.feed import (
     MAX_DELAY_HOURS,
+    counted_attempts,
     counting_stream,
     read_feed_stream,
     replace_batch,
@@ -244,7 +245,7 @@ def stream_driver_shift_sessions(spark: SparkSession, landing: str, workdir: str
     partition), so late-arriving rows simply join the session they belong to.
     """
     store = counting_stream(spark, landing, workdir, lambda rows, batch_id: None, max_delay_hours)
-    counted = table_or_none(spark, store)
+    counted = counted_attempts(spark, store)
     if counted is None:
         counted = spark.createDataFrame([], DELIVERY_ATTEMPTS)
     rows = (counted.select("package_id", "attempt_time", "status")

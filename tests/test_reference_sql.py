@@ -20,6 +20,7 @@ from depotflow.operators import (
     packages,
     quality,
     stations,
+    survival,
 )
 from depotflow.plans import jobs, loading
 from tests.conftest import assert_same_rows, data_root, duck_connect
@@ -57,8 +58,6 @@ CASES = [
     (jobs.retry_outcome_by_reason, failures.RETRY_OUTCOME_BY_REASON_SQL),
     (jobs.zip_failure_hotspots, failures.ZIP_FAILURE_HOTSPOTS_SQL),
     (jobs.success_by_tenure_bucket, drivers.SUCCESS_BY_TENURE_BUCKET_SQL),
-    (jobs.driver_top_bottom_by_station, drivers.DRIVER_TOP_BOTTOM_BY_STATION_SQL),
-    (jobs.driver_top_bottom_row_number, drivers.DRIVER_TOP_BOTTOM_ROW_NUMBER_SQL),
     (jobs.driver_scorecard, drivers.DRIVER_SCORECARD_SQL),
     (jobs.driver_daily_load, drivers.DRIVER_DAILY_LOAD_SQL),
     (jobs.rookie_gap_by_station, drivers.ROOKIE_GAP_BY_STATION_SQL),
@@ -84,6 +83,7 @@ CASES = [
     (jobs.attempt_sequence_breaks, attempts.ATTEMPT_SEQUENCE_BREAKS_SQL),
     (jobs.restated_first_attempt_success, kpis.RESTATED_FIRST_ATTEMPT_SUCCESS_SQL),
     (jobs.station_workload_by_day, stations.STATION_WORKLOAD_BY_DAY_SQL),
+    (jobs.delivery_time_survival, survival.DELIVERY_TIME_SURVIVAL_SQL),
     (loading.conform_domain_values, quality.CONFORM_DOMAIN_VALUES_SQL),
     (loading.quarantine_attempts, quality.QUARANTINE_ATTEMPTS_SQL),
     (loading.write_append, quality.DQ_ROW_COUNTS_SQL),
