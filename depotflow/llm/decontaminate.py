@@ -15,9 +15,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from depotflow.llm.tables import id_and_text, without
+from depotflow.llm.tables import id_and_text, rows_kept
 from depotflow.llm.words import LOWER, SPACES, Block, blocks
 
 #: Length of a q-gram in bytes, from 8 to 16.
@@ -26,7 +27,7 @@ Q = 12
 #: Share of an item's length that may be edited.
 ERROR_RATE = 0.05
 
-#: Items with fewer bytes are too short to tell a leak from common phrases and are left out.
+#: Items with fewer bytes are common phrases as likely as leaks. They are found where they are a whole line or text.
 SHORTEST = 24
 
 #: Text of the items searched in one pass over the documents.
@@ -64,14 +65,22 @@ class ItemIndex:
     """The q-grams of a bounded set of items, with the places where they occur."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids = [i for i, _ in items]
-        self.texts = [self._normal(text) for _, text in items]
+        named = [(i, self._normal(text)) for i, text in items]
+        short: dict[str, list[int]] = {}
+        for i, text in named:
+            if len(text) < SHORTEST:
+                short.setdefault(text.decode(errors="replace"), []).append(i)
+        self.short_names, self.short = pa.array(short, pa.string()), list(short.values())
+        self.ids = [i for i, text in named if len(text) >= SHORTEST]
+        self.texts = [text for _, text in named if len(text) >= SHORTEST]
+        if not self.texts:
+            return
         grams = [_grams(np.frombuffer(text, np.uint8)) for text in self.texts]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
         self.grams, self.first = np.unique(every[order], return_index=True)
         self.first = np.append(self.first, len(every))
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(self.ids)), [len(g) for g in grams])[order]
         self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.known[_slot(self.grams)] = True
@@ -83,6 +92,20 @@ class ItemIndex:
     def _normal(text: str) -> bytes:
         return normalised(next(blocks(pa.array([text]))))[0].tobytes().strip(b" ")
 
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """``row, item id, edits`` for each text of the column and item found in it."""
+        if self.texts:
+            for block in blocks(texts):
+                yield from ((block.first + row, self.ids[item], edits) for row, item, edits in self.search(block))
+        if self.short:
+            lines = pc.split_pattern(texts, "\n")
+            rows = np.concatenate([pc.list_parent_indices(lines).to_numpy(), np.arange(len(texts))])
+            parts = pa.concat_arrays([lines.flatten(), texts])
+            parts = pc.ascii_trim(pc.replace_substring_regex(pc.ascii_lower(parts), "[\\x20\\x09-\\x0D]+", " "), " ")
+            at = pc.index_in(parts, self.short_names).to_numpy(zero_copy_only=False)
+            for row, name in sorted({(int(rows[k]), int(at[k])) for k in np.flatnonzero(at >= 0)}):
+                yield from ((row, item, 0) for item in self.short[name])
+
     def search(self, block: Block) -> Iterator[tuple[int, int, int]]:
         """``row, item number, edits`` for each text of the block and item found in it."""
         data, offsets = normalised(block)
@@ -138,10 +161,10 @@ class ItemIndex:
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in blocks of bounded size, read one partition at a time."""
+    """The benchmark's items in blocks of bounded size, read one partition at a time. Blank items are left out."""
     block, size = [], 0
     for item in benchmark.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
-        if len(ItemIndex._normal(item.text)) >= SHORTEST:
+        if ItemIndex._normal(item.text):
             block.append((item.item_id, item.text))
             size += len(item.text)
         if size >= PASS_BYTES:
@@ -155,12 +178,7 @@ def _finder(items: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]]
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items)
         for batch in batches:
-            rows, found, edits = [], [], []
-            for block in blocks(batch.column(1)):
-                for row, item, count in index.search(block):
-                    rows.append(block.first + row)
-                    found.append(index.ids[item])
-                    edits.append(count)
+            rows, found, edits = zip(*hits) if (hits := list(index.find(batch.column(1)))) else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()), pa.array(edits, pa.int64())],
                 ["doc_id", "item_id", "edits"])
@@ -171,9 +189,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits`` for each document that holds a benchmark item, with up to a twentieth of it edited.
 
     ``benchmark`` has ``item_id`` and ``text``. Case of A-Z and the amount of white space don't count; lengths and
-    edits are in UTF-8 bytes. Items under 24 bytes and rows without id or text are left out. Null documents count as
-    empty. Repeated items or documents give a row each; other columns are ignored. No leak, an empty corpus or an
-    empty benchmark gives an empty result.
+    edits are in UTF-8 bytes. Items under 24 bytes count only where they are a whole line or text, unedited. Blank items
+    and rows without id or text are left out. Null documents count as empty. Repeated items or documents give a row
+    each; other columns are ignored. No leak, an empty corpus or an empty benchmark gives an empty result.
     """
     text, schema = id_and_text(docs), "doc_id long, item_id long, edits long"
     found = [text.mapInArrow(_finder(items), schema) for items in _passes(benchmark)]
@@ -182,5 +200,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark)
-    return without(docs, leaks)
+    def clean(items: list[tuple[int, str]]):
+        def judge():
+            index = ItemIndex(items)
+
+            def stays(texts: pa.Array) -> np.ndarray:
+                kept = np.ones(len(texts), bool)
+                kept[[row for row, *_ in index.find(texts)]] = False
+                return kept
+            return stays
+        return judge
+
+    for items in _passes(benchmark):
+        docs = rows_kept(docs, clean(items))
+    return docs

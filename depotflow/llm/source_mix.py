@@ -3,7 +3,10 @@
 Documents may belong to several sources. They are counted by membership pattern (the set of sources), so the flow has
 one node a pattern and one a source, whatever the number of documents. Words flow from patterns to the quotas of their
 sources; each further repetition of a pattern costs more, so the flow repeats as little and as evenly as the targets
-allow. Documents are then picked in a seeded random order until each pattern's share is met.
+allow. Each group of sources that share documents has a flow of its own.
+
+Documents are then picked in a seeded random order until each pattern's share is met. Long ones are picked first, so
+that shorter ones make up for what a long one adds or leaves open.
 """
 
 from __future__ import annotations
@@ -12,24 +15,21 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.llm.components import connected_components
+from depotflow.llm.scans import running_totals
 from depotflow.llm.tables import stored
 from depotflow.llm.words import WordHasher, blocks
 
 #: A document is taken this often at most.
 MOST_REPEATS = 3
 
-#: More membership patterns than this are refused: their flow is solved in one place.
-MOST_PATTERNS = 20_000
-
 #: Steps of the seeded order in which a pattern's documents are picked.
-STEPS = 1 << 14
-
-#: Documents of each pattern and size class, picked or not, that can close the last gap to its share.
-FILLERS = 16
+STEPS = 1 << 12
 
 
 def word_counts(docs: DataFrame, sources: Column, row: Column, seed: int) -> DataFrame:
@@ -50,18 +50,25 @@ def word_counts(docs: DataFrame, sources: Column, row: Column, seed: int) -> Dat
     return rows.mapInArrow(count, "row long, doc_id long, step long, size long, sources array<string>")
 
 
-def quotas(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_REPEATS) -> list[float]:
-    """Share all words out by weight; what exceeds ``most`` times a source's size goes to the others by weight."""
-    total, quota = float(sum(sizes)), [0.0] * len(sizes)
-    free = [i for i, w in enumerate(weights) if w > 0 and sizes[i] > 0]
-    while free:
-        left = total - sum(quota[i] for i in range(len(sizes)) if i not in free)
-        weight = sum(weights[i] for i in free)
-        over = [i for i in free if left * weights[i] / weight > most * sizes[i]]
-        for i in over or free:
-            quota[i] = float(most * sizes[i]) if over else left * weights[i] / weight
-        free = [i for i in free if i not in over] if over else []
-    return quota
+def source_targets(sizes: DataFrame, weights: Sequence[float], most: float = MOST_REPEATS) -> DataFrame:
+    """``sizes (source, size)`` with each source's ``place`` in code-point order, null last, and its ``target``.
+
+    All words are shared out by weight. What exceeds ``most`` times a source's size goes to the others by weight, so
+    each gets its weight times one common level, up to that limit. Raising the level takes a sum over sources a round.
+    """
+    named = sizes.select("source", "size", F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("name"),
+                         F.lit(0).cast("long").alias("all"), F.lit(1).cast("long").alias("place"))
+    placed = running_totals(stored(named, "mix-sources"), "all", ["unnamed", "name"], ["place"]).select("source", "size", "place")
+    weight = F.get(F.array(*(F.lit(float(w)) for w in weights)), ((F.col("place") - 1) % len(weights)).cast("int"))
+    placed = stored(placed.withColumn("weight", F.when(F.col("size") > 0, weight).otherwise(0.0)), "mix-weights")
+    limit, level = F.col("size") * float(most), 0.0
+    while True:
+        full = limit < F.col("weight") * level
+        total, held, free = placed.agg(F.sum("size"), F.sum(F.when(full, limit).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
+        raised = (total - held) / free if free else level
+        if raised <= level:
+            return placed.select("source", "size", "place", F.least(limit, F.col("weight") * level).alias("target"))
+        level = raised
 
 
 def route(sizes: Sequence[int], members: Sequence[Sequence[int]], quota: Sequence[float], most: int = MOST_REPEATS) -> list[int]:
@@ -110,25 +117,52 @@ def route(sizes: Sequence[int], members: Sequence[Sequence[int]], quota: Sequenc
     return taken
 
 
-def _fill(gap: dict[str, int], spare: Sequence[Row]) -> list[int]:
-    """Choose rows of documents to take once more so that each pattern's gap closes: least repeated first, then large ones.
+def _flows(patterns: DataFrame) -> DataFrame:
+    """``pattern, words``: the words to take from each of ``patterns (pattern, size, places, targets)``."""
+    shared = patterns.filter(F.size("places") > 1)
+    links = shared.select(F.col("places")[0].alias("a"), F.explode("places").alias("b"))
+    groups = connected_components(links).select(F.col("node").alias("place"), "component")
+    grouped = stored(patterns.withColumn("place", F.col("places")[0]).join(groups, "place", "left"), "mix-groups")
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("pattern", ignore_index=True)
+        quota = {place: target for own in zip(group["places"], group["targets"]) for place, target in zip(*own)}
+        number = {place: k for k, place in enumerate(sorted(quota))}
+        words = route(group["size"].tolist(), [sorted(number[p] for p in places) for places in group["places"]], [quota[p] for p in number])
+        return pd.DataFrame({"pattern": group["pattern"], "words": words})
 
-    What is left at the end is less than any of them, or half the smallest.
+    alone = grouped.filter("component IS NULL").select("pattern", F.round(F.col("targets")[0]).cast("long").alias("words"))
+    flows = grouped.filter("component IS NOT NULL").groupBy("component").applyInPandas(solve, "pattern string, words long")
+    return alone.unionByName(flows)
+
+
+def last_steps(classes: np.ndarray, steps: np.ndarray, sizes: np.ndarray, rest: int) -> Iterator[tuple[int, int]]:
+    """Up to which step each size class of a pattern is picked once more, so that together they come near ``rest`` words.
+
+    Takes the words of each class and step, with the longest documents' class first and steps ascending. Each class aims
+    at its share of the words, and at what the classes before it missed.
     """
-    added, smallest = {}, {}
-    for row in sorted(spare, key=lambda r: (r.copies, -r["size"], r.step, r.doc_id is None, r.doc_id or 0, r.row)):
-        at = row.row
-        if at in added:
-            continue
-        if row["size"] <= gap[row.pattern]:
-            gap[row.pattern] -= row["size"]
-            added[at] = True
-        elif row["size"] < smallest.get(row.pattern, (1 << 62,))[0]:
-            smallest[row.pattern] = (row["size"], at)
-    for pattern, (size, at) in smallest.items():
-        if at not in added and size < 2 * gap[pattern]:
-            added[at] = True
-    return list(added)
+    share, missed = rest / sizes.sum(), 0.0
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(classes)) + 1, [len(classes)]])
+    for start, end in zip(edges[:-1], edges[1:]):
+        sums = np.append(0, np.cumsum(sizes[start:end]))
+        wanted = share * sums[-1] + missed
+        best = int(np.abs(sums - wanted).argmin())
+        missed = wanted - sums[best]
+        yield int(classes[start]), int(steps[start + best - 1]) if best else -1
+
+
+def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``last_steps`` of each pattern of a batch of ``pattern, rest, held``."""
+    for batch in batches:
+        patterns, rests, held, found = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), []
+        bounds, (order, steps, sizes) = held.offsets.to_numpy(), (held.values.field(k).to_numpy() for k in range(3))
+        for k, (pattern, rest) in enumerate(zip(patterns, rests)):
+            own = slice(bounds[k], bounds[k + 1])
+            found += [(pattern, size_class, step) for size_class, step in last_steps(-order[own], steps[own], sizes[own], rest)]
+        columns = list(zip(*found)) or [[]] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64()))],
+                                         ["pattern", "class", "last_step"])
 
 
 def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed: int = 0) -> DataFrame:
@@ -146,50 +180,30 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], seed
 
 def mix_rows(docs: DataFrame, sources: Column, weights: Sequence[float], row: Column, seed: int = 0) -> DataFrame:
     """``mix_sources`` with one more column, ``row``: the number by which ``docs`` tells its rows apart."""
-    spark = docs.sparkSession
-    counted = word_counts(docs, sources, row, seed).withColumn("sources", F.array_distinct("sources"))
-    counted = stored(counted, "mix-sizes")
-    patterns = counted.groupBy("sources").agg(F.sum("size").alias("size")).limit(MOST_PATTERNS + 1).collect()
-    if len(patterns) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} combinations of sources")
-    patterns.sort(key=lambda p: [(s is None, (s or "").encode()) for s in p.sources or []])
-    names = sorted({s for p in patterns for s in p.sources or []}, key=lambda s: (s is None, (s or "").encode()))
-    number = {s: j for j, s in enumerate(names)}
-    members = [[number[s] for s in p.sources or []] for p in patterns]
-    source_size = [0] * len(names)
-    for p, own in zip(patterns, members):
-        for j in own:
-            source_size[j] += p.size
-    share = [float(weights[j % len(weights)]) for j in range(len(names))]
-    target = quotas(source_size, share)
-    taken = route([p.size for p in patterns], members, target)
-
-    plan = spark.createDataFrame(
-        [(p.sources, p.size, sum(target[j] for j in own), *(divmod(words, p.size) if p.size else (0, 0)))
-         for p, own, words in zip(patterns, members, taken)],
-        "sources array<string>, pattern_size long, target double, all_copies long, rest long")
-    # One row a pattern, and MOST_PATTERNS at most. Arrays with nulls can't be join keys that match, so text stands in.
+    # Arrays with nulls can't be join keys that match, so text stands in.
     key = F.to_json(F.struct("sources"), {"ignoreNullFields": "false"})
-    plan = F.broadcast(plan.withColumn("pattern", key).drop("sources"))
-    planned = counted.withColumn("pattern", key).drop("sources").join(plan, "pattern")
-
-    # Whole steps of the seeded order while they fit, then single documents that fit into what is left.
-    by_step = planned.filter("rest > 0").groupBy("pattern", "step", "rest").agg(F.sum("size").alias("size"))
-    so_far = by_step.withColumn("sum", F.sum("size").over(Window.partitionBy("pattern").orderBy("step")))
-    fits = so_far.groupBy("pattern", "rest").agg(
-        F.coalesce(F.max(F.when(F.col("sum") <= F.col("rest"), F.col("step"))), F.lit(-1)).alias("last_step"),
-        F.coalesce(F.max(F.when(F.col("sum") <= F.col("rest"), F.col("sum"))), F.lit(0)).alias("sum"))
-    ends = {r.pattern: (r.last_step, r.rest - r["sum"]) for r in fits.collect()}
-    last = F.broadcast(spark.createDataFrame([(p, step) for p, (step, _) in ends.items()], "pattern string, last_step long"))
-    planned = planned.join(last, "pattern", "left")
-    picked = F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False))
-    planned = planned.withColumn("copies", F.when(F.col("size") > 0, F.col("all_copies") + picked.cast("long")).otherwise(0))
-    order = Window.partitionBy("pattern", "copies", F.floor(F.log2("size"))).orderBy("step", "doc_id", "row")
-    spare = (planned.filter((F.col("rest") > 0) & (F.col("size") > 0) & (F.col("copies") < MOST_REPEATS))
-             .select("pattern", "row", "doc_id", "step", "size", "copies")
-             .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= FILLERS).collect())
-    added = _fill({p: left for p, (_, left) in ends.items()}, spare)
-    extra = F.broadcast(spark.createDataFrame([(x, 1) for x in added], "row long, added long"))
-    copies = F.col("copies") + F.coalesce("added", F.lit(0))
-    return planned.join(extra, "row", "left").withColumn("copies", copies.cast("long")).select(
-        "row", "doc_id", "size", "pattern_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    counted = word_counts(docs, sources, row, seed).withColumn("sources", F.array_distinct("sources"))
+    counted = stored(counted.withColumn("pattern", key).withColumn("class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int")), "mix-sizes")
+    patterns = stored(counted.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "mix-patterns")
+    members = patterns.select("pattern", F.col("size").alias("pattern_size"), F.explode("sources").alias("source"))
+    targets = source_targets(members.groupBy("source").agg(F.sum("pattern_size").alias("size")), weights)
+    own = members.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+    held = F.sort_array(F.collect_list(F.struct("place", "target")))
+    wanted = stored(own.groupBy("pattern", F.col("pattern_size").alias("size")).agg(held.alias("held")).select(
+        "pattern", "size", F.col("held.place").alias("places"), F.col("held.target").alias("targets")), "mix-targets")
+    plan = stored(wanted.join(_flows(wanted), "pattern").filter("size > 0").select(
+        "pattern", F.col("size").alias("pattern_size"), F.aggregate("targets", F.lit(0.0), lambda a, b: a + b).alias("target"),
+        F.expr("words div size").alias("all_copies"), (F.col("words") % F.col("size")).alias("rest")), "mix-plan")
+
+    by_step = counted.filter("size > 0").groupBy("pattern", "class", "step").agg(F.sum("size").alias("size"))
+    # At most STEPS rows for each size class of a pattern, however many documents it has.
+    held = F.sort_array(F.collect_list(F.struct((-F.col("class")).alias("order"), "step", "size"))).alias("held")
+    picked = by_step.join(plan.filter("rest > 0").select("pattern", "rest"), "pattern").groupBy("pattern", "rest").agg(held).mapInArrow(
+        _picked, "pattern string, class int, last_step long")
+    # One row for each pattern and size class; the documents, a third of which may have one source, don't move for them
+    # as long as Spark finds the table small.
+    planned = counted.join(plan, "pattern", "left").join(stored(picked, "mix-steps"), ["pattern", "class"], "left")
+    copies = F.when(F.col("size") > 0, F.coalesce("all_copies", F.lit(0)) + F.coalesce((F.col("step") <= F.col("last_step")).cast("long"), F.lit(0)))
+    return planned.withColumn("copies", F.coalesce(copies, F.lit(0)).cast("long")).select(
+        "row", "doc_id", "size", F.coalesce("pattern_size", F.lit(0)).alias("pattern_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
+        "copies", (F.col("copies") * F.col("size")).alias("taken"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +43,26 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``, with all their columns. Rows without an id stay."""
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+def rows_kept(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns, in one pass.
+
+    ``judge()`` is called once a task and returns a function from a column of texts, null ones as empty, to whether each
+    stays. Rows are judged by their text alone, so ids can be null or repeated.
+    """
+    place, names = docs.columns.index("text"), docs.columns
+    plain = docs.toDF(*(f"c{k}" for k in range(len(names))))  # a name may hold a dot
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stays = judge()
+        for batch in batches:
+            yield batch.filter(pa.array(stays(pc.fill_null(batch.column(place), "")), pa.bool_()))
+
+    return plain.mapInArrow(keep, plain.schema).toDF(*names)
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it in an expression, dots included."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -50,7 +70,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
     The table is written, so that a row keeps its number however often it is read.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[quoted(c)] for c in docs.columns)).alias("doc")), "rows")
 
 
 def one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -51,11 +51,13 @@ class PieceEncoder:
         pieces = [self.model.id_to_piece(i) for i in range(len(self.model))]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lengths = np.array([len(b) for b in self.bytes])
+        self.blank = self.model.piece_to_id("▁")
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
 
     def _encode(self, units: list[bytes]) -> list[list[int]]:
-        """Tokens of each unit, without its first space, which the model adds itself."""
-        return self.model.encode([u[1:].decode(errors="replace") for u in units], num_threads=1)
+        """Tokens of each unit, without its first space, which the model adds itself, but not to an empty string."""
+        found = self.model.encode([u[1:].decode(errors="replace") for u in units], num_threads=1)
+        return [[self.blank] if u == b" " else own for u, own in zip(units, found)]
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of texts that each start with a space, the number of each text's tokens, and whether they spell it.
@@ -70,8 +72,10 @@ class PieceEncoder:
         words = words.dictionary_encode()
         places, known = words.indices.to_numpy(), words.dictionary
         ends = np.cumsum(pc.binary_length(known).to_numpy())
-        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(PIECE_BYTES, ends[-1], PIECE_BYTES), "right"), [0, len(known)]))
         known = known.to_pylist()
+        # Blanks at a text's end would run into the next word's, so they are encoded apart.
+        blank = np.array([k for k, word in enumerate(known) if not word.strip(b" ")], np.int64)
+        cuts = np.unique(np.concatenate([np.searchsorted(ends, np.arange(PIECE_BYTES, ends[-1], PIECE_BYTES), "right"), [0, len(known)], blank, blank + 1]))
         tokens, counts, spelt = [], np.zeros(len(known), np.int64), np.ones(len(known), bool)
         parts = [b"".join(known[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
         for a, b, part, found in zip(cuts[:-1], cuts[1:], parts, self._encode(parts)):

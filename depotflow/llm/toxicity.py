@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import id_and_text, stored, without
+from depotflow.llm.tables import id_and_text, rows_kept, stored
 from depotflow.llm.training import descend, labelled_texts, sigmoid
 from depotflow.llm.words import NON_ALNUM, Block, WordHasher, blocks
 
@@ -29,6 +29,9 @@ FEATURES = 4_000
 #: How far a feature's count of toxic texts must lie from the expected one (a chi-square term) to get a weight.
 SURPRISE = 12.0
 
+#: Texts are read in blocks of about this many bytes, as each byte takes some 70 bytes of arrays.
+READ_BYTES = 1 << 17
+
 #: Leading bytes of a word that count as a feature besides the whole word.
 BEGINNINGS = (3, 4, 5, 7)
 
@@ -67,17 +70,20 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a batch each feature occurs, and in how many of those with label 1."""
     hasher = WordHasher(NON_ALNUM)
     for batch in batches:
-        label = batch.column(0).to_numpy()
-        for block in blocks(batch.column(1)):
+        label, parts = batch.column(0).to_numpy(), []
+        for block in blocks(batch.column(1), READ_BYTES):
             found, rows = _features(block, hasher)
             order = np.lexsort((rows, found))
             found, rows = found[order], rows[order]
             fresh = np.concatenate(([True], (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])))[:len(found)]
             names, place = np.unique(found[fresh], return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64)), pa.array(np.bincount(place, minlength=len(names))),
-                 pa.array(np.bincount(place, label[block.first:block.last][rows[fresh]], len(names)).astype(np.int64))],
-                ["feature", "texts", "positive"])
+            parts.append((names, np.bincount(place, minlength=len(names)),
+                          np.bincount(place, label[block.first:block.last][rows[fresh]], len(names))))
+        if parts:
+            found, texts, positive = map(np.concatenate, zip(*parts))
+            names, place = np.unique(found, return_inverse=True)
+            total = lambda counts: pa.array(np.bincount(place, counts, len(names)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), total(texts), total(positive)], ["feature", "texts", "positive"])
 
 
 @dataclass(frozen=True)
@@ -114,7 +120,7 @@ def _rows_of(model: ToxicityModel, sample: DataFrame, groups: Sequence[Sequence[
 
         def lists(texts: pa.Array) -> list[list[int]]:
             out = []
-            for block in blocks(texts):
+            for block in blocks(texts, READ_BYTES):
                 rows, features = model.present(block, hasher)
                 out += [x.tolist() for x in np.split(features, np.searchsorted(rows, np.arange(1, len(block.offsets) - 1)))]
             return out
@@ -137,7 +143,10 @@ def _sparse(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_TERMS,
                    penalty: float = SWAP_PENALTY, limit: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit the classifier on up to ``limit`` documents of ``labels (doc_id, label)``; label 1 is toxic."""
+    """Fit the classifier on up to ``limit`` documents of ``labels (doc_id, label)``; label 1 is toxic.
+
+    Without labels of both kinds, every text gets the same score.
+    """
     sample = stored(labelled_texts(docs, labels, limit), "toxicity-sample")
     counts = sample.groupBy("label").count().collect()
     total, positive = sum(r["count"] for r in counts), sum(r["count"] for r in counts if r.label == 1)
@@ -181,7 +190,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NON_ALNUM)
         for batch in batches:
-            found = [model.scores(block, hasher) for block in blocks(batch.column(1))]
+            found = [model.scores(block, hasher) for block in blocks(batch.column(1), READ_BYTES)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(found) if found else [], pa.float64())], ["doc_id", "score"])
 
@@ -190,5 +199,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score under ``threshold``, with all their columns."""
-    toxic = toxicity_scores(docs, model).filter(F.col("score") >= threshold)
-    return without(docs, toxic)
+    def judge():
+        hasher = WordHasher(NON_ALNUM)
+        return lambda texts: np.concatenate([np.zeros(0, bool), *(model.scores(b, hasher) < threshold for b in blocks(texts, READ_BYTES))])
+
+    return rows_kept(docs, judge)
