@@ -34,10 +34,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring sources to their target weights: documents the mix takes, with how often (``copies``)."""
+    """Bring sources to their target weights: documents the mix takes, with how often in a last column, ``copies``.
+
+    If the documents have such a column themselves, the last one is ``copies_taken``.
+    """
+    name = "copies" if "copies" not in docs.columns else "copies_taken"
     rows = with_row_keys(docs)
     mixed = source_mix.mix_rows(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), F.array("source"), queries.SOURCE_WEIGHTS, F.col("row"))
-    return rows.join(mixed.filter("copies > 0").select("row", "copies"), "row").select("doc.*", "copies")
+    taken = mixed.filter("copies > 0").select("row", F.col("copies").alias("times"))
+    return rows.join(taken, "row").select("doc.*", F.col("times").alias(name))
 
 
 STAGES = [
