@@ -137,6 +137,6 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
 
 
 def text_sets(column: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
-    """The shingle set of every text of a column, in order."""
-    for block in blocks(column):
+    """The shingle set of every text of a column, in order. Small blocks keep the arrays of a task to some 10 MB."""
+    for block in blocks(column, BLOCK_BYTES // 8):
         yield from shingle_sets(hasher.words(block))
