@@ -33,6 +33,9 @@ SHORTEST = 24
 #: Text of the items searched in one pass over the documents.
 PASS_BYTES = 2 << 20
 
+#: Texts are read in blocks of about this many bytes, as each byte takes some 50 bytes of arrays.
+READ_BYTES = 1 << 17
+
 _FILTER_BITS = 20
 
 
@@ -95,7 +98,7 @@ class ItemIndex:
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """``row, item id, edits`` for each text of the column and item found in it."""
         if self.texts:
-            for block in blocks(texts):
+            for block in blocks(texts, READ_BYTES):
                 yield from ((block.first + row, self.ids[item], edits) for row, item, edits in self.search(block))
         if self.short:
             lines = pc.split_pattern(texts, "\n")

@@ -55,7 +55,9 @@ def rows_kept(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], np.ndarr
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stays = judge()
         for batch in batches:
-            yield batch.filter(pa.array(stays(pc.fill_null(batch.column(place), "")), pa.bool_()))
+            for start in range(0, batch.num_rows, 1_000):  # few rows at a time: they are copied on the way out
+                part = batch.slice(start, 1_000)
+                yield part.filter(pa.array(stays(pc.fill_null(part.column(place), "")), pa.bool_()))
 
     return plain.mapInArrow(keep, plain.schema).toDF(*names)
 
