@@ -17,18 +17,23 @@ from depotflow.operators import (
     conditions,
     drivers,
     effects,
+    extracts,
     failure_rise,
     failures,
     grains,
+    investment,
     kpis,
     level_shifts,
     models,
     packages,
     quality,
+    regions,
     rezoning,
     route_minutes,
+    route_plans,
     stations,
     survival,
+    zips,
 )
 from depotflow.plans.workspace import run_folder
 from depotflow.sources.tables import Tables, load_tables
@@ -419,3 +424,37 @@ def failure_rise_explained(spark: SparkSession, folder: str) -> DataFrame:
 def failure_condition_patterns(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return conditions.failure_condition_patterns(_current(t), t.packages, t.routes, t.delivery_stations, t.drivers)
+
+
+def similar_zips(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return zips.similar_zips(_current(t), t.packages)
+
+
+def serving_regions(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return regions.serving_regions(t.routes, t.packages)
+
+
+def standing_remarks_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return zips.standing_remarks_by_zip(_current(t), t.packages)
+
+
+def capacity_investment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return investment.capacity_investment_plan(t.delivery_stations, t.routes, t.packages)
+
+
+def share_safe_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the extract as a table of its own and return it."""
+    t = load_tables(spark, folder)
+    return _written(extracts.share_safe_extract(t.packages, t.routes, _current(t)), "share_safe_extract")
+
+
+def replan_routes_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write which planned route each package goes to, and return the planned routes."""
+    t = load_tables(spark, folder)
+    plan = _written(route_plans.plan_zips(t.routes, t.packages), "planned_zips")
+    _written(route_plans.planned_packages(plan, t.routes, t.packages), "planned_packages")
+    return route_plans.planned_routes(plan)

@@ -14,13 +14,16 @@ from depotflow.operators import (
     attempts,
     capacity,
     drivers,
+    extracts,
     failures,
     grains,
+    investment,
     kpis,
     packages,
     quality,
     stations,
     survival,
+    zips,
 )
 from depotflow.plans import jobs, loading
 from tests.conftest import assert_same_rows, data_root, duck_connect
@@ -84,6 +87,9 @@ CASES = [
     (jobs.restated_first_attempt_success, kpis.RESTATED_FIRST_ATTEMPT_SUCCESS_SQL),
     (jobs.station_workload_by_day, stations.STATION_WORKLOAD_BY_DAY_SQL),
     (jobs.delivery_time_survival, survival.DELIVERY_TIME_SURVIVAL_SQL),
+    (jobs.standing_remarks_by_zip, zips.STANDING_REMARKS_BY_ZIP_SQL),
+    (jobs.capacity_investment_plan, investment.CAPACITY_INVESTMENT_PLAN_SQL),
+    (jobs.share_safe_extract, extracts.SHARE_SAFE_EXTRACT_SQL),
     (loading.conform_domain_values, quality.CONFORM_DOMAIN_VALUES_SQL),
     (loading.quarantine_attempts, quality.QUARANTINE_ATTEMPTS_SQL),
     (loading.write_append, quality.DQ_ROW_COUNTS_SQL),
