@@ -94,10 +94,10 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``signature, set_id`` of all documents; equal sets of one batch give their rows once."""
-    hasher = WordHasher()
+    """``signature, set_id`` of all documents; equal sets of one task give their rows once."""
+    hasher, seen = WordHasher(), set()
     for batch in batches:
-        seen, rows, names = set(), [], []
+        rows, names = [], []
         for shingles in text_sets(batch.column(0), hasher):
             name = _set_id(shingles)
             if name not in seen:

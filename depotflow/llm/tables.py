@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,30 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Rows pass to Python in batches of about this size. Spark's default of 64 MB holds a batch of texts several times over.
+BATCH_BYTES = 2 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Limit batches to ``BATCH_BYTES`` for the jobs planned within, and restore the session's own limit afterwards."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` as Parquet in the cluster's shared folder and return the table read back.
 
     This cuts lineage: tasks that lose an executor reread the table instead of recomputing it.
     """
     folder = run_folder(frame.sparkSession, job)
-    frame.write.parquet(folder)
+    with small_batches(frame.sparkSession):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
