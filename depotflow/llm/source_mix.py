@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from depotflow.llm.components import connected_components
 from depotflow.llm.scans import running_totals
 from depotflow.llm.tables import stored
-from depotflow.llm.words import WordHasher, blocks
+from depotflow.llm.words import BLOCK_BYTES, WordHasher, blocks
 
 #: A document is taken this often at most.
 MOST_REPEATS = 3
@@ -38,7 +38,7 @@ def word_counts(docs: DataFrame, sources: Column, row: Column, seed: int) -> Dat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sizes = [np.diff(np.searchsorted(hasher.spans(block)[0], block.offsets)) for block in blocks(batch.column(4))]
+            sizes = [np.diff(np.searchsorted(hasher.spans(block)[0], block.offsets)) for block in blocks(batch.column(4), BLOCK_BYTES // 8)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), batch.column(3)],
                 ["row", "doc_id", "step", "size", "sources"])

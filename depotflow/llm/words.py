@@ -85,7 +85,7 @@ class WordHasher:
 
     def _grow(self, size: int) -> None:
         if len(self.up) < size:
-            size = max(size, BLOCK_BYTES + 1)
+            size = 1 << size.bit_length()  # the tables follow the blocks that a task really reads
             for name, ratio in (("up", _RATIO), ("down", pow(_RATIO, -1, 1 << 64))):
                 powers = np.full(size, ratio, np.uint64)
                 powers[0] = 1
