@@ -19,7 +19,7 @@ from depotflow.llm.tables import read_corpus_table, stored
 #: Sources in code-point order get these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
-URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.llm import decontaminate, license_scan, token_counts, url_filter
+from depotflow.llm import decontaminate, license_scan, queries, token_counts, url_filter
 from depotflow.llm.words import blocks
 from tests.llm.conftest import DOCS, prose
 
@@ -55,6 +55,16 @@ def test_urls(spark):
                    6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("b.com:80", "/", None, "allow"), 9: ("a.org", "/x", "a.org/x", "block")}
 
 
+def test_verdicts_on_pages(spark, tmp_path):
+    wanted = {"http://example.org/en/2": ("org/", "allow"), "http://example.org/es/1": ("example.org/es/", "block"),
+              "http://www.example.org/en/12": ("example.org/en/1", "block"), "http://a.com/fr/": ("com/fr/", "allow"),
+              "http://a.com/de/x": ("com/de/", "block"), "http://a.com/en/1": (None, "allow")}
+    pages = spark.createDataFrame(list(enumerate(wanted)), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: (r.rule, r.verdict) for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(wanted.values()))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary")
 def test_section_tokens(spark, corpus):
     got = token_counts.tokens_by_section(corpus, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
