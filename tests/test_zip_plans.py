@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from depotflow.operators import regions, route_plans, zips
@@ -64,6 +65,23 @@ def test_regions_follow_routes_and_no_zip_wants_to_move(spark):
     assert all(_quality(held, region | {z: other}) <= best + 1e-9 for z in region for other in set(region.values()))
 
 
+def test_pairs_of_a_zip_with_each_region(monkeypatch):
+    """Made-up routes, also where the table of zips and regions is filled a few regions at a time."""
+    draw = np.random.default_rng(2)
+    grouping = draw.integers(0, 9, 40)
+    routes = [draw.choice(40, size, replace=False) for size in draw.integers(1, 12, 30)]
+    counts = [draw.integers(1, 5, len(zips)) for zips in routes]
+    want = Counter()
+    for zips, held in zip(routes, counts):
+        packages = np.repeat(zips, held)
+        want.update((int(a), int(grouping[b])) for a in packages for b in packages if a != b)
+    batch = pa.RecordBatch.from_pydict({"zip": [r.tolist() for r in routes], "n": [c.tolist() for c in counts]})
+    for cells in (1 << 22, 80):
+        monkeypatch.setattr(regions, "CELLS", cells)
+        got = [found for part in regions.shared_pairs(batch, grouping) for found in zip(*(x.tolist() for x in part))]
+        assert {(z, region): pairs for z, region, pairs in got} == want and len(got) == len(want)
+
+
 def test_packages_alone_on_their_routes_are_grouped_by_station(spark):
     routes = spark.createDataFrame([(r, r % 2, r, DAY, 1, 60, 60) for r in range(4)], ROUTES)
     packages = spark.createDataFrame([(r, r, f"1000{r}", "standard", None) for r in range(4)] + [(9, 0, None, "standard", None)], PACKAGES)
