@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from depotflow.schema import SCHEMAS
-from depotflow.sources.tables import TASK_SIZES, load_tables
+from depotflow.sources.tables import BYTES_PER_PARTITION, PARTITIONS, TASK_SIZES, bound_task_memory, load_tables, stored_bytes
 
 
 def test_reading_the_tables_bounds_the_data_of_a_task(spark, tmp_path):
@@ -16,3 +16,21 @@ def test_reading_the_tables_bounds_the_data_of_a_task(spark, tmp_path):
         load_tables(session, str(tmp_path))
     assert {key: default.conf.get(key) for key in TASK_SIZES} == TASK_SIZES
     assert own.conf.get(shuffled) == "1m"
+
+
+def test_shuffles_start_with_more_partitions_for_larger_tables(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "10")
+    bound_task_memory(session, 5 * BYTES_PER_PARTITION)
+    assert session.conf.get(PARTITIONS, None) is None
+    bound_task_memory(session, 1_000 * BYTES_PER_PARTITION)
+    bound_task_memory(session, 500 * BYTES_PER_PARTITION)
+    assert session.conf.get(PARTITIONS) == "1000"
+
+
+def test_the_size_of_a_table_is_that_of_its_files(spark, tmp_path):
+    (tmp_path / "t.parquet").mkdir()
+    for name in ("a", "b"):
+        (tmp_path / "t.parquet" / name).write_bytes(b"12345")
+    assert stored_bytes(spark, str(tmp_path / "t.parquet")) == 10
+    assert stored_bytes(spark, str(tmp_path / "missing.parquet")) == 0
