@@ -173,27 +173,45 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "data")).select(*DELIVERY_ATTEMPTS.fieldNames())
 
 
+def stage_latest_by_recorded_date(attempts: DataFrame, staging: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Like ``stage_by_recorded_date``, with only the latest version of each attempt per day.
+
+    A day is dealt to several tasks by attempt_id, so that one shuffle serves both the comparison and the layout.
+    """
+    if not committed(attempts.sparkSession, staging):
+        dated = attempts.withColumn("batch_date", F.to_date("recorded_at"))
+        rows, days = dated.agg(F.count(F.lit(1)), F.count_distinct("batch_date")).first()
+        share = F.pmod(F.xxhash64("attempt_id"), F.lit(1 + rows // (rows_per_task * max(1, days))))
+        dealt = dated.withColumn("_share", share).repartition("batch_date", "_share")
+        latest = current_attempts(dealt, within=("batch_date", "_share")).drop("_share")
+        write_table(latest, staging, mode="overwrite", partition_by=("batch_date",))
+    return attempts.sparkSession.read.parquet(staging)
+
+
 def upsert_attempts(attempts: DataFrame, target: str, fold_every: int = 30, stop_after: int | None = None) -> DataFrame:
     """Merge the feed into ``target`` keyed by attempt_id, one recorded day per batch.
 
     A batch writes the latest version of each of its attempts to a folder of its own, and readers merge: of all
     committed versions the one with the greatest recorded_at is current. So no batch rewrites what earlier ones stored.
-    Every ``fold_every`` batches the versions are folded into a new snapshot, which bounds what a reader merges. A
+    The versions of every ``fold_every`` batches are folded into one table, so that a reader merges few. Earlier folds
+    stay as they are, so each version is folded once however long the feed. A
     folder counts once its write has committed; one cut short is written again by a restart, which resumes after the
     last committed batch. Returns the target's current rows.
     """
     spark = attempts.sparkSession
-    staged = stage_by_recorded_date(attempts, os.path.join(target, "_staging"))
-    columns = DELIVERY_ATTEMPTS.fieldNames()
+    staged = stage_latest_by_recorded_date(attempts, os.path.join(target, "_staging"))
     days = [day for day, _ in batch_sizes(staged)]
     version = {day: os.path.join(target, "versions", str(day)) for day in days}
-    snapshot = {day: os.path.join(target, "snapshots", str(day)) for day in days[fold_every - 1::fold_every]}
+    fold = {day: os.path.join(target, "folds", str(day)) for day in days[fold_every - 1::fold_every]}
 
-    def current(until: int) -> DataFrame | None:
-        """Merge of the last committed snapshot and the versions after it, up to batch ``until``."""
-        folded = max((i for i in range(until) if days[i] in snapshot and committed(spark, snapshot[days[i]])), default=-1)
-        paths = ([snapshot[days[folded]]] if folded >= 0 else []) + [version[day] for day in days[folded + 1:until]]
-        return current_attempts(spark.read.schema(DELIVERY_ATTEMPTS).parquet(*paths)) if paths else None
+    def current(start: int, until: int) -> DataFrame:
+        """Merge of the batches from ``start`` up to ``until``, read from their folds where these are committed."""
+        paths = []
+        for first in range(start, until, fold_every):
+            span = days[first:min(first + fold_every, until)]
+            folded = span[-1] in fold and committed(spark, fold[span[-1]])
+            paths += [fold[span[-1]]] if folded else [version[day] for day in span]
+        return current_attempts(spark.read.schema(DELIVERY_ATTEMPTS).parquet(*paths))
 
     applied = 0
     for i, day in enumerate(days):
@@ -201,13 +219,12 @@ def upsert_attempts(attempts: DataFrame, target: str, fold_every: int = 30, stop
             if stop_after is not None and applied >= stop_after:
                 days = days[:i]
                 break
-            batch = staged.where(F.col("batch_date") == F.lit(day)).select(*columns)
-            write_table(current_attempts(batch), version[day], mode="overwrite")
+            batch = staged.where(F.col("batch_date") == F.lit(day)).select(*DELIVERY_ATTEMPTS.fieldNames())
+            write_table(batch, version[day], mode="overwrite")
             applied += 1
-        if day in snapshot and not committed(spark, snapshot[day]):
-            write_table(current(i + 1), snapshot[day], mode="overwrite")
-    merged = current(len(days))
-    return spark.createDataFrame([], DELIVERY_ATTEMPTS) if merged is None else merged
+        if day in fold and not committed(spark, fold[day]):
+            write_table(current(i + 1 - fold_every, i + 1), fold[day], mode="overwrite")
+    return current(0, len(days)) if days else spark.createDataFrame([], DELIVERY_ATTEMPTS)
 
 
 def write_join_layout(routes: DataFrame, packages: DataFrame, attempts: DataFrame, target: str,
