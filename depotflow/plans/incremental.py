@@ -3,11 +3,12 @@
 Under the target folder lie:
 
 * ``days``: station code, packages and utilization of every station-day with packages, which attempts never change;
-* ``feed``: the attempt feed with each row's station-day, partitioned by route date and written once;
+* ``feed``: the attempt feed with each row's station-day and the day a later version replaced it, partitioned by route
+  date and written once;
 * ``batches/<date>``: for each recorded day, the attempt counts of the station-days that its rows touch.
 
-A batch recounts the touched station-days from the feed rows recorded so far, reading only their route dates, and
-writes them to a folder of its own. The dashboard is the latest count of each station-day, joined to ``days``. So a
+A batch recounts the touched station-days from the feed rows that were current on its day, reading only their route
+dates, and writes them to a folder of its own. Rows are counted where they are read, and only counts are shuffled. The dashboard is the latest count of each station-day, joined to ``days``. So a
 batch is one small write, rows it does not touch stay as stored, and a batch counts only once its write has committed:
 one cut short is written again by a restart.
 """
@@ -16,10 +17,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.operators.attempts import current_attempts
 from depotflow.operators.grains import days_with_packages
 from depotflow.operators.stations import station_day_attempt_columns, station_day_kpis, station_day_metrics
 from depotflow.plans.workspace import run_folder
@@ -43,8 +43,11 @@ def stage_feed(tables: Tables, target: str) -> tuple[DataFrame, DataFrame]:
         station_days = tables.packages.select("package_id", "route_id").join(
             tables.routes.select("route_id", *STATION_DAY), "route_id").drop("route_id")
         # An inner join drops rows without a known package before they are shuffled to their route date.
-        (tables.delivery_attempts.drop("note").join(station_days, "package_id")
-         .withColumn("batch_date", F.to_date("recorded_at")).hint("rebalance", "route_date")
+        versions = Window.partitionBy("attempt_id").orderBy("recorded_at")
+        (tables.delivery_attempts.select("attempt_id", "package_id", "attempt_number", "status", "recorded_at")
+         .join(station_days, "package_id").withColumn("batch_date", F.to_date("recorded_at"))
+         .withColumn("replaced_on", F.lead("batch_date").over(versions))
+         .select(*STATION_DAY, "attempt_number", "status", "batch_date", "replaced_on").hint("rebalance", "route_date")
          .write.mode("overwrite").partitionBy("route_date").parquet(feed_path))
     return spark.read.schema(DAYS_SCHEMA).parquet(days_path), spark.read.parquet(feed_path)
 
@@ -62,9 +65,9 @@ def maintain_station_daily_kpis(tables: Tables, target: str, stop_after: int | N
         if not committed(spark, path):
             if stop_after is not None and applied >= stop_after:
                 break
-            so_far = feed.where(F.col("route_date").isin(touched[day]) & (F.col("batch_date") <= F.lit(day)))
+            current = (F.col("batch_date") <= F.lit(day)) & (F.col("replaced_on").isNull() | (F.col("replaced_on") > F.lit(day)))
             # A row of this batch is the latest version of its attempt, so a touched station-day has one among these.
-            counts = current_attempts(so_far).groupBy(*STATION_DAY).agg(
+            counts = feed.where(F.col("route_date").isin(touched[day]) & current).groupBy(*STATION_DAY).agg(
                 *[F.sum(e).cast("long").alias(n) for n, e in station_day_metrics().items()], F.max("batch_date").alias("batch_date"))
             counts.where(F.col("batch_date") == F.lit(day)).write.mode("overwrite").parquet(path)
             applied += 1
