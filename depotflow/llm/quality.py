@@ -2,27 +2,35 @@
 
 A document's strength is linear in simple text statistics. The model learns from pairs of a good and a bad document:
 the chance that the good one wins is the logistic function of the difference in strength. Strengths only order
-documents, so the line between good and bad is drawn at a quantile: the share of bad documents in the training sample.
+documents, so the line between good and bad is drawn at a quantile: the share of bad documents among the labelled ones.
+
+Every labelled document is used. They are dealt at random into groups of about ``GROUP_ROWS``, and each good document
+is compared with all bad ones of its group. Newton steps fit the weights: a step is one pass over the groups' statistics,
+of which only sums reach Spark's driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from depotflow.llm.tables import id_and_text
-from depotflow.llm.training import descend, labelled_texts, sigmoid
+from depotflow.llm.tables import id_and_text, small_batches, stored
+from depotflow.llm.training import labelled_texts, sigmoid
 from depotflow.llm.words import SPACES, Block, blocks
 
-#: Labelled documents used for training, at most.
-TRAINING_ROWS = 20_000
+#: Labelled documents that are compared with each other.
+GROUP_ROWS = 1_000
+
+#: Newton steps, at most; the fit ends once a step gains next to nothing.
+STEPS = 25
 
-#: Preference pairs drawn from them.
-PAIRS = 100_000
+#: Weight of the penalty on large weights.
+PENALTY = 1e-4
 
 #: Score of a document at the quantile that separates bad from good ones.
 CUT_SCORE = 0.7
@@ -39,6 +47,9 @@ KIND[128:] = 5
 for _number, _marks in enumerate(_MARKS, 6):
     KIND[list(_marks)] = _number
 
+#: Statistics of a text.
+SIZE = KINDS * KINDS + 4
+
 
 def text_statistics(block: Block) -> np.ndarray:
     """A row for each text: how often each kind of byte follows each other, how much its lines and words repeat."""
@@ -68,43 +79,107 @@ class QualityModel:
     weights: np.ndarray
     cut: float
 
+    def scaled(self, statistics: np.ndarray) -> np.ndarray:
+        return np.clip((statistics - self.mean) / self.spread, -8, 8)
+
     def scores(self, statistics: np.ndarray) -> np.ndarray:
-        strength = np.clip((statistics - self.mean) / self.spread, -8, 8) @ self.weights
-        return sigmoid(strength - self.cut + np.log(CUT_SCORE / (1 - CUT_SCORE)))
+        return sigmoid(self.scaled(statistics) @ self.weights - self.cut + np.log(CUT_SCORE / (1 - CUT_SCORE)))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, seed: int = 0, limit: int = TRAINING_ROWS) -> QualityModel:
-    """Fit strengths on up to ``limit`` documents of ``labels (doc_id, label)``; label 1 is good."""
+def _grouped_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``label, row`` for each group of labelled documents: their labels and statistics, packed one after the other."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 rows = text_statistics(block).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.first:block.last], pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "row"])
-
-    rows = labelled_texts(docs, labels, limit).mapInArrow(read, "label int, row binary").collect()
-    size = KINDS * KINDS + 4
-    label = np.array([r.label for r in rows], np.int64)
-    seen = np.frombuffer(b"".join(bytes(r.row) for r in rows), np.float32).reshape(-1, size).astype(float)
-    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    if not len(good) or not len(bad):  # nothing to compare: all documents score alike
-        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0 if len(good) else 1.0)
-    order = np.lexsort((*seen.T[:8], label))  # whatever order Spark returned the rows in
-    label, seen = label[order], seen[order]
-    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    mean, spread = seen.mean(0), seen.std(0) + 1e-3
-    scaled = np.clip((seen - mean) / spread, -8, 8)
-    draw = np.random.default_rng(seed)
-    left, right = draw.choice(good, PAIRS), draw.choice(bad, PAIRS)
-
-    def gradient(w: np.ndarray) -> np.ndarray:
-        strength = scaled @ w
-        miss = sigmoid(strength[left] - strength[right]) - 1
-        pull = np.bincount(left, miss, len(seen)) - np.bincount(right, miss, len(seen))
-        return pull @ scaled / PAIRS + 1e-4 * w
-
-    weights = descend(gradient, size)
-    return QualityModel(mean, spread, weights, float(np.quantile(scaled @ weights, len(bad) / len(seen))))
+                    [*(c[block.first:block.last] for c in batch.columns[:2]), pa.array([r.tobytes() for r in rows], pa.binary())],
+                    ["group", "label", "row"])
+
+    def pack(rows: pa.Table) -> pa.Table:
+        label = rows.column("label").to_numpy().astype(np.int32).tobytes()
+        return pa.table({"label": pa.array([label], pa.binary()), "row": pa.array([b"".join(rows.column("row").to_pylist())], pa.binary())})
+
+    groups = 1 + labels.count() // GROUP_ROWS
+    texts = labelled_texts(docs, labels).select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "label", "text")
+    rows = texts.mapInArrow(read, "group long, label int, row binary")
+    return stored(rows.groupBy("group").applyInArrow(pack, "label binary, row binary"), "quality-statistics")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Labels and statistics of each group."""
+    for batch in batches:
+        for label, row in zip(*batch.columns):
+            yield np.frombuffer(label.as_py(), np.int32), np.frombuffer(row.as_py(), np.float32).reshape(-1, SIZE).astype(float)
+
+
+def _summed(groups: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``terms(label, statistics)`` over all groups."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(terms(label, seen) for label, seen in _unpacked(batches))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    with small_batches(groups.sparkSession):
+        return groups.mapInArrow(add, "total binary").rdd.map(lambda r: np.frombuffer(r.total)).treeReduce(np.add)
+
+
+def _fit(groups: DataFrame, blank: QualityModel) -> np.ndarray:
+    """Weights under which good documents most likely win against the bad ones of their group."""
+    def comparisons(w: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        def terms(label: np.ndarray, seen: np.ndarray) -> np.ndarray:
+            """Number of pairs, their loss, its slope and its curvature."""
+            x = blank.scaled(seen)
+            good, bad = x[label == 1], x[label == 0]
+            win = sigmoid((good @ w)[:, None] - bad @ w)
+            miss, doubt = 1 - win, win * (1 - win)
+            both = good.T @ doubt @ bad
+            curve = (good.T * doubt.sum(1)) @ good + (bad.T * doubt.sum(0)) @ bad - both - both.T
+            return np.concatenate(([win.size, -np.log(win).sum()], miss.sum(0) @ bad - miss.sum(1) @ good, curve.ravel()))
+        return terms
+
+    weights = best = np.zeros(SIZE)
+    least = np.inf
+    for _ in range(STEPS):
+        pairs, loss, *rest = np.split(_summed(groups, comparisons(weights)), [1, 2, 2 + SIZE])
+        if not pairs[0]:
+            break
+        slope, curve = rest[0] / pairs[0] + PENALTY * weights, rest[1].reshape(SIZE, SIZE) / pairs[0] + PENALTY * np.eye(SIZE)
+        loss = loss[0] / pairs[0] + PENALTY / 2 * weights @ weights
+        if loss > least:  # the step went too far
+            weights = (weights + best) / 2
+            continue
+        gain, least, best = least - loss, loss, weights
+        if gain < 1e-6:
+            break
+        weights = best - np.linalg.solve(curve, slope)
+    return best
+
+
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit strengths on all documents of ``labels (doc_id, label)``; label 1 is good and 0 is bad."""
+    groups = _grouped_statistics(docs, labels)
+    if groups.isEmpty():
+        return QualityModel(np.zeros(SIZE), np.ones(SIZE), np.zeros(SIZE), 1.0)
+    rows, good, bad, *sums = np.split(_summed(groups, lambda label, seen: np.concatenate(
+        ([len(label), (label == 1).sum(), (label == 0).sum()], seen.sum(0), (seen * seen).sum(0)))), [1, 2, 3, 3 + SIZE])
+    if not good[0] or not bad[0]:  # nothing to compare: all documents score alike
+        return QualityModel(np.zeros(SIZE), np.ones(SIZE), np.zeros(SIZE), 0.0 if good[0] else 1.0)
+    mean = sums[0] / rows[0]
+    spread = np.sqrt(np.maximum(0, sums[1] / rows[0] - mean * mean)) + 1e-3
+    blank = QualityModel(mean, spread, np.zeros(SIZE), 0.0)
+    model = replace(blank, weights=_fit(groups, blank))
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, seen in _unpacked(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(model.scaled(seen) @ model.weights)], ["strength"])
+
+    # Halfway between the last document below the line and the first above it.
+    with small_batches(groups.sparkSession):
+        strength = groups.mapInArrow(strengths, "strength double")
+        below = strength.agg(F.percentile_approx("strength", float(bad[0] / rows[0]), 100_000)).first()[0]
+        above = strength.filter(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    return replace(model, cut=below if above is None else (below + above) / 2)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -147,7 +147,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence
 
     Without labels of both kinds, every text gets the same score.
     """
-    sample = stored(labelled_texts(docs, labels, limit), "toxicity-sample")
+    sample = stored(labelled_texts(docs, labels, limit).select("label", "text"), "toxicity-sample")
     counts = sample.groupBy("label").count().collect()
     total, positive = sum(r["count"] for r in counts), sum(r["count"] for r in counts if r.label == 1)
     if not 0 < positive < total:

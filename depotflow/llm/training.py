@@ -1,4 +1,4 @@
-"""Bounded training samples of labelled documents."""
+"""Labelled documents to train on, and how models are fitted."""
 
 from __future__ import annotations
 
@@ -6,17 +6,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import id_and_text
+from depotflow.llm.tables import broadcast_if_small, id_and_text
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``label, text`` of up to ``limit`` documents of ``labels (doc_id, label)``, taken in a fixed random order.
+def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int | None = None) -> DataFrame:
+    """``doc_id, label, text`` of the documents of ``labels (doc_id, label)``.
 
-    Rows without id or label are left out. Only the bounded list of ids is broadcast.
+    With a ``limit``, up to so many labels are taken in a fixed random order. Rows without id or label are left out.
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna().distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("label", "text")
+    if limit is None:
+        chosen = broadcast_if_small(known)
+    else:
+        chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit))
+    return id_and_text(docs).join(chosen, "doc_id").select("doc_id", "label", "text")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -36,6 +36,16 @@ def test_toxicity_and_neutral_mentions(spark, labelled, empty):
     assert toxicity.swapped("Muslims and men") == "christians and women"
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    """Bad texts, made up for this test, come last in the order of hashed ids, behind 20,500 good ones."""
+    ids = spark.range(20_700).orderBy(F.xxhash64("id"), "id").collect()
+    rows = [(r.id, f"A calm line about item {r.id} of the list." if k < 20_500 else f"@@## {r.id} !!!! $$$$", int(k < 20_500)) for k, r in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.train_quality(docs, docs.select("doc_id", "label"))
+    wrong = quality.quality_scores(docs, model).join(docs, "doc_id").filter((F.col("score") >= quality.CUT_SCORE).cast("int") != F.col("label"))
+    assert wrong.count() == 0
+
+
 def test_quality_orders_texts(spark, empty):
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).upper().replace(" ", "!! "), None, None, int(i % 3 > 0)) for i in range(300)]
     docs = spark.createDataFrame(rows + [(999, None, None, None, None)], DOCS)
