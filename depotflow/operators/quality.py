@@ -243,15 +243,12 @@ QUARANTINE_RULES = ("unknown_package", "missing_time", "bad_attempt_number", "ba
 def validate_attempts(attempts: DataFrame, packages: DataFrame) -> DataFrame:
     """Each distinct feed row with ``rule``, the first validation rule it breaks (null if none).
 
-    Whether a package exists is looked up once per distinct package_id and
-    joined back; adaptive execution splits the partition of a hot id.
+    Packages are joined as they are read: Spark splits the rows of an id that
+    many attempts share over several tasks only if nothing stands between a
+    join and the shuffles below it. So copies collapse after the join.
     """
-    rows = attempts.dropDuplicates(["attempt_id", "recorded_at"])
-    known = (
-        rows.select("package_id").distinct()
-        .join(packages.select("package_id").distinct(), "package_id", "left_semi")
-        .withColumn("_known", F.lit(True))
-    )
+    known = packages.select("package_id", F.lit(True).alias("_known"))
+    rows = attempts.join(known, "package_id", "left").select(*attempts.columns, "_known").dropDuplicates(["attempt_id", "recorded_at"])
     status = F.col("status")
     reason = F.col("failure_reason")
     bad_reason = ((status == DELIVERED) & reason.isNotNull()) | (
@@ -264,7 +261,7 @@ def validate_attempts(attempts: DataFrame, packages: DataFrame) -> DataFrame:
         .when(~F.coalesce(status.isin(DELIVERED, FAILED), F.lit(False)), F.lit("bad_status"))
         .when(bad_reason, F.lit("bad_reason"))
     )
-    return rows.join(known, "package_id", "left").withColumn("rule", rule).drop("_known")
+    return rows.withColumn("rule", rule).drop("_known")
 
 
 def quarantined(validated: DataFrame) -> DataFrame:
