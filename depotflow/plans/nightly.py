@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.attempts import current_attempts
@@ -64,22 +64,43 @@ def station_day_figures(spark: SparkSession, target: str) -> DataFrame:
     return changes.groupBy(*STATION_DAY).agg(*(F.sum(c).alias(c) for c in FIGURES)).filter("first_attempts > 0")
 
 
-def _classified(rows: DataFrame, packages: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each different row once, with how often it came, its station-day, and the reason if it is set aside."""
-    once = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("times"))
+def _figures() -> Column:
+    """The station-day that a version counts for and whether it was delivered; null if it counts for none."""
+    counted = (F.col("attempt_number") == 1) & F.col("station_id").isNotNull()
+    return F.when(counted, F.struct(*STATION_DAY, (F.col("status") == DELIVERED).cast("long").alias("delivered")))
+
+
+def _classified(rows: DataFrame, packages: DataFrame, routes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each different row once, with how often it came, its night and station-day, and the reason if it is set aside.
+
+    Accepted rows also get their place among the versions of their attempt, the night of the next version and, as
+    ``before``, what the attempt counted for when their night began. ``stored`` holds the versions of earlier closes, which
+    are all older. Rows meet their packages first and are then dealt out by attempt once, for all that follows.
+    """
     station_days = packages.select("package_id", "route_id").join(routes.select("route_id", *STATION_DAY), "route_id", "left")
     known = station_days.select("package_id", *STATION_DAY, F.lit(True).alias("known"))
     reason = F.when(F.col("attempt_time").isNull(), "no attempt time").when(F.col("known").isNull(), "unknown package")
-    return once.join(known, "package_id", "left").withColumn("reason", reason).drop("known")
-
-
-def _changes(versions: DataFrame) -> DataFrame:
+    placed = rows.join(known, "package_id", "left").select(*rows.columns, *STATION_DAY, reason.alias("reason"))
+    once = placed.repartition("attempt_id").groupBy(*placed.columns).agg(F.count(F.lit(1)).alias("times"))
+
+    touched = stored.join(rows.select("attempt_id").distinct(), "attempt_id", "left_semi")
+    earlier = current_attempts(touched).select("attempt_id", F.struct(_figures().alias("figures")).alias("earlier"))
+    versions = Window.partitionBy("attempt_id", F.col("reason").isNull())
+    by_time, nights_before = versions.orderBy("recorded_at"), versions.orderBy(F.unix_date("night")).rangeBetween(Window.unboundedPreceding, -1)
+    last_before = F.max(F.struct("recorded_at", _figures().alias("figures"))).over(nights_before)
+    return (
+        once.withColumn("night", F.to_date("recorded_at")).join(earlier, "attempt_id", "left")
+        .withColumn("place", F.row_number().over(by_time) + F.col("earlier").isNotNull().cast("int"))
+        .withColumn("next_night", F.lead("night").over(by_time))
+        .withColumn("last_before", last_before)
+        .withColumn("before", F.when(F.col("last_before").isNull(), F.col("earlier.figures")).otherwise(F.col("last_before.figures")))
+        .drop("earlier", "last_before")
+    )
+
+
+def _changes(accepted: DataFrame) -> DataFrame:
     """``station_id, route_date, night`` and the change in figures, from each attempt's last version of each night."""
-    counted = (F.col("attempt_number") == 1) & F.col("station_id").isNotNull()
-    place = F.when(counted, F.struct(*STATION_DAY, (F.col("status") == DELIVERED).cast("long").alias("delivered")))
-    by_time = Window.partitionBy("attempt_id").orderBy("recorded_at")
-    last = (versions.withColumn("next_night", F.lead("night").over(by_time)).filter("next_night IS NULL OR next_night > night")
-            .withColumn("after", place).withColumn("before", F.lag("after").over(by_time)).filter("fresh"))
+    last = accepted.filter("next_night IS NULL OR next_night > night").withColumn("after", _figures())
     step = lambda side, sign: F.struct(F.col(side).alias("place"), F.lit(sign).cast("long").alias("sign"))
     moved = last.select("night", F.explode(F.array(step("after", 1), step("before", -1))).alias("step")).filter("step.place IS NOT NULL")
     sums = moved.groupBy("step.place.station_id", "step.place.route_date", "night").agg(
@@ -111,29 +132,24 @@ def close_nights(attempts: DataFrame, packages: DataFrame, routes: DataFrame, ta
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    batch = written(_classified(rows, packages, routes).withColumn("night", night), "received")
+    batch = written(_classified(rows, packages, routes, read_part(spark, target, "attempts")), "received")
     if batch.isEmpty():
         return read_log(spark, target).select("night", *COUNTS)
     written(batch.filter("reason IS NOT NULL").select(*rows.columns, "night", "reason"), "set_aside")
-
-    columns = [*rows.columns, "night", *STATION_DAY]
-    accepted = batch.filter("reason IS NULL").select(*columns)
-    before = read_part(spark, target, "attempts").join(accepted.select("attempt_id").distinct(), "attempt_id", "left_semi")
-    versions = accepted.withColumn("fresh", F.lit(True)).unionByName(current_attempts(before).select(*columns, F.lit(False).alias("fresh")))
-    written(current_attempts(accepted), "attempts")
+    accepted = batch.filter("reason IS NULL")
+    written(accepted.filter("next_night IS NULL").select(*rows.columns, "night", *STATION_DAY), "attempts")
 
     earlier = read_part(spark, target, "station_days").groupBy(*STATION_DAY).agg(F.min("night").alias("counted_since"))
-    changes = written(_changes(versions).select(*STATION_DAY, "night", *FIGURES), "station_days")
+    changes = written(_changes(accepted).select(*STATION_DAY, "night", *FIGURES), "station_days")
     since = earlier.unionByName(changes.select(*STATION_DAY, F.col("night").alias("counted_since")))
     since = since.groupBy(*STATION_DAY).agg(F.min("counted_since").alias("counted_since"))
     restated = changes.join(since, STATION_DAY).filter("night > counted_since").groupBy("night").agg(F.count(F.lit(1)).alias("restated"))
 
-    place = F.row_number().over(Window.partitionBy("attempt_id").orderBy("recorded_at"))
-    fresh = versions.select("attempt_id", "recorded_at", "night", "fresh").withColumn("place", place).filter("fresh").groupBy("night").agg(
-        F.count_if(F.col("place") == 1).alias("new_attempts"), F.count_if(F.col("place") > 1).alias("corrections"))
-    received = batch.groupBy("night").agg(F.sum("times").alias("received"), F.sum(F.col("times") - 1).alias("copies"),
-                                          F.count("reason").alias("set_aside"))
-    log = received.join(fresh, "night", "left").join(restated, "night", "left").fillna(0, COUNTS)
+    kept = F.col("reason").isNull()
+    received = batch.groupBy("night").agg(
+        F.sum("times").alias("received"), F.sum(F.col("times") - 1).alias("copies"), F.count("reason").alias("set_aside"),
+        F.count_if(kept & (F.col("place") == 1)).alias("new_attempts"), F.count_if(kept & (F.col("place") > 1)).alias("corrections"))
+    log = received.join(restated, "night", "left").fillna(0, COUNTS)
     log.select("night", *COUNTS, F.lit(close).alias("close")).coalesce(1).write.mode("append").parquet(os.path.join(target, "log"))
     return read_log(spark, target).select("night", *COUNTS)
 

@@ -100,3 +100,11 @@ def test_generated_feed(spark, name, tmp_path):
     nights = sorted(r[0] for r in own[0].select(F.to_date("recorded_at")).distinct().collect())
     nightly.close_nights(*own, str(tmp_path), until=nights[len(nights) // 2])
     assert_closed(spark, str(tmp_path), nightly.close_nights(*own, str(tmp_path)), *own)
+
+
+def test_rows_are_dealt_out_by_attempt_only_once(spark, feed, tmp_path):
+    nightly.close_nights(*feed, str(tmp_path))
+    batch = spark.read.parquet(str(tmp_path / "received" / "*"))
+    plan = nightly._changes(batch.filter("reason IS NULL"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffles and not any("attempt_id" in line for line in shuffles)
