@@ -34,15 +34,16 @@ def missed_retries(attempts: DataFrame, packages: DataFrame, routes: DataFrame,
     attempts = attempts.where(F.col("attempt_date") <= F.lit(until))
     failed = attempts.where((F.col("attempt_number") == 1) & (F.col("status") == FAILED)).select(
         "attempt_id", "package_id", F.col("attempt_time").alias("failed_at"), F.date_add("attempt_date", retry_days).alias("due_date"))
-    # An attempt can answer failures due on its own day and on the days after. The many attempts on the placeholder
-    # package are summed before they move.
-    days = F.sequence(F.col("attempt_date"), F.date_add("attempt_date", retry_days))
-    last = attempts.select("package_id", "attempt_time", F.explode(days).alias("due_date")).where(due_now).groupBy(
-        "package_id", "due_date").agg(F.max("attempt_time").alias("last_try"))
+    # The last try of each day: the many attempts on the placeholder package are summed before they move. The few failures
+    # look it up for every day up to the due date.
+    tries = attempts.groupBy("package_id", F.col("attempt_date").alias("day")).agg(F.max("attempt_time").alias("last_try"))
+    columns = ["attempt_id", "package_id", "route_id", "failed_at", "due_date"]
     return (
         failed.where(due_now)
         .join(packages.select("package_id", "route_id"), "package_id")
-        .join(last, ["package_id", "due_date"])
+        .select(*columns, F.explode(F.sequence(F.to_date("failed_at"), "due_date")).alias("day"))
+        .join(tries, ["package_id", "day"])
+        .groupBy(*columns).agg(F.max("last_try").alias("last_try"))
         .where("last_try = failed_at")
         .join(routes.select("route_id", "station_id"), "route_id", "left")
         .select("attempt_id", "package_id", "station_id", "failed_at", "due_date")

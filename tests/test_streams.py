@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from depotflow.schema import DELIVERY_ATTEMPTS, DELIVERY_STATIONS, PACKAGES, ROUTES
 from depotflow.streaming import jobs, retries
 
@@ -101,3 +103,11 @@ def test_a_missed_retry_is_reported_once_and_only_when_none_can_count(spark):
         assert sorted(r.attempt_id for r in got) == sorted(want)
     assert {(r.package_id, r.station_id, r.failed_at, r.due_date) for r in got} == {
         (p, None if p == 5 else 1, at(5, 9), at(6, 0).date()) for p in (1, 4, 5)}
+
+
+def test_each_attempt_moves_once_to_find_missed_retries(spark):
+    counted = spark.createDataFrame([], DELIVERY_ATTEMPTS).withColumn("attempt_date", F.to_date("attempt_time"))
+    missed = retries.missed_retries(counted, spark.createDataFrame([], PACKAGES), spark.createDataFrame([], ROUTES), 1, None, dt.date(2026, 1, 9))
+    plan = missed._jdf.queryExecution().analyzed().toString()
+    repeated = [line for line in plan.splitlines() if "explode" in line]
+    assert repeated and all("failed_at" in line for line in repeated)
