@@ -96,9 +96,8 @@ class FirstVersionCounter:
         )
         seen = table_or_none(batch.sparkSession, self.store)
         if seen is not None:
-            # Only the ids of all earlier attempts are read, and those that this batch repeats go on.
-            earlier = seen.where(F.col("batch_id") != batch_id).select("attempt_id")
-            new = new.join(earlier.join(batch.select("attempt_id"), "attempt_id", "left_semi"), "attempt_id", "left_anti")
+            # Only the ids of all earlier attempts are read.
+            new = new.join(seen.where(F.col("batch_id") != batch_id).select("attempt_id"), "attempt_id", "left_anti")
         replace_batch(new.withColumn("batch_id", F.lit(batch_id)), self.store, "batch_id")
         counted = counted_attempts(batch.sparkSession, self.store)
         if counted is not None:

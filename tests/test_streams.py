@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from depotflow.schema import DELIVERY_ATTEMPTS, DELIVERY_STATIONS, PACKAGES, ROUTES
-from depotflow.streaming import jobs, retries
+from depotflow.streaming import feed, jobs, retries
 
 
 def test_ingest_keeps_files_that_land_late(spark):
@@ -111,3 +111,14 @@ def test_each_attempt_moves_once_to_find_missed_retries(spark):
     plan = missed._jdf.queryExecution().analyzed().toString()
     repeated = [line for line in plan.splitlines() if "explode" in line]
     assert repeated and all("failed_at" in line for line in repeated)
+
+
+def test_a_batch_is_shuffled_once_to_leave_out_counted_attempts(spark, tmp_path, monkeypatch):
+    plans, write = [], feed.replace_batch
+    monkeypatch.setattr(feed, "replace_batch", lambda df, *to: (plans.append(df._jdf.queryExecution().analyzed().toString()), write(df, *to)))
+    at = dt.datetime(2026, 1, 5, 9)
+    count = feed.FirstVersionCounter(str(tmp_path / "seen"), lambda rows, batch_id: None)
+    for batch_id, attempts in enumerate([(1, 2), (2, 3)]):
+        count(spark.createDataFrame([(a, 11, 1, at, "failed", None, at, None) for a in attempts], DELIVERY_ATTEMPTS), batch_id)
+    assert sorted(r.attempt_id for r in feed.counted_attempts(spark, count.store).collect()) == [1, 2, 3]
+    assert plans[1].count("Join") == 1
